@@ -1,4 +1,9 @@
-"""Typed literals and type coercion for rule conditions and outputs.
+"""Typed literals and type coercion for rule conditions and outputs, as Spark
+SQL expression text.
+
+Rule expressions are generated as SQL text and handed to Spark one projection
+at a time (``selectExpr``), so building a plan for hundreds of rules costs a
+few calls into the JVM rather than one per expression node.
 
 Spark 4 runs with ANSI mode on, where comparing ``'PYME'`` with ``1`` raises.
 Rules mix text and numbers freely, so every comparison is given explicit types:
@@ -18,16 +23,18 @@ is text.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
 import re
 from typing import Any
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DATE_TEXT = re.compile(r"^\d{4}-\d{1,2}-\d{1,2}$")
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_DATETIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+UNKNOWN = "CAST(NULL AS BOOLEAN)"
 
 
 def is_numeric_type(t: T.DataType) -> bool:
@@ -70,97 +77,107 @@ def settle_type(types: list[T.DataType]) -> T.DataType:
             return T.DoubleType()
         if any(isinstance(t, T.LongType) for t in known):
             return T.LongType()
-        widest = max(known, key=lambda t: [T.ByteType, T.ShortType, T.IntegerType].index(type(t)))
-        return widest
+        return max(known, key=lambda t: [T.ByteType, T.ShortType, T.IntegerType].index(type(t)))
     first = known[0]
     if all(type(t) is type(first) for t in known):
         return first
     return T.StringType()
 
 
-def typed_lit(v: Any, to: T.DataType) -> Column:
-    """A literal of the given type; JSON text of lists and objects otherwise."""
-    if isinstance(v, (list, dict)):
-        import json
+def ident(name: str) -> str:
+    """A column reference in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
-        v = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+def sql_lit(v: Any) -> str:
+    """A Python value from a rule file as a SQL literal of its own type."""
     if v is None:
-        return F.lit(None).cast(to)
-    return F.lit(v).cast(to)
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        if -(2**63) <= v < 2**63:
+            return f"{v}L"
+        return f"CAST({quote(str(v))} AS DOUBLE)"
+    if isinstance(v, float):
+        text = repr(v) if math.isfinite(v) else ("NaN" if math.isnan(v) else ("Infinity" if v > 0 else "-Infinity"))
+        return f"CAST({quote(text)} AS DOUBLE)"
+    if isinstance(v, dt.date):
+        return f"DATE{quote(v.isoformat())}"
+    if isinstance(v, (list, dict)):
+        return quote(json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+    return quote(str(v))
 
 
-def _unknown() -> Column:
-    return F.lit(None).cast(T.BooleanType())
+def typed_lit(v: Any, to: T.DataType) -> str:
+    """A literal cast to the given type (text for lists and objects)."""
+    return f"CAST({sql_lit(v)} AS {to.simpleString()})"
 
 
-_OPS = {
-    "=": lambda a, b: a == b,
-    ">": lambda a, b: a > b,
-    "<": lambda a, b: a < b,
-    ">=": lambda a, b: a >= b,
-    "<=": lambda a, b: a <= b,
-}
+_OPS = {"=": "=", ">": ">", "<": "<", ">=": ">=", "<=": "<="}
 
 
-def compare(column: Column, col_type: T.DataType, op: str, value: Any, detect_dates: bool = True) -> Column:
+def compare(column: str, col_type: T.DataType, op: str, value: Any, detect_dates: bool = True) -> str:
     """``column <op> value`` with the coercions described in the module."""
-    fn = _OPS[op]
+    sym = _OPS[op]
     if value is None or isinstance(value, (list, dict)) or isinstance(col_type, T.NullType):
-        return _unknown()
+        return UNKNOWN
     date = as_date(value) if detect_dates else None
     if date is not None:
         if isinstance(col_type, T.DateType):
-            return fn(column, F.lit(date))
+            return f"({column} {sym} {sql_lit(date)})"
         if isinstance(col_type, (T.TimestampType, T.TimestampNTZType)):
-            return fn(column, F.lit(date).cast(col_type))
+            return f"({column} {sym} CAST({sql_lit(date)} AS {col_type.simpleString()}))"
         if isinstance(col_type, T.StringType):
-            return fn(F.try_to_date(column), F.lit(date))
-        return _unknown()
+            return f"(try_to_date({column}) {sym} {sql_lit(date)})"
+        return UNKNOWN
     if is_number(value):
         if is_numeric_type(col_type):
-            return fn(column, F.lit(value))
+            return f"({column} {sym} {sql_lit(value)})"
         if isinstance(col_type, (T.StringType, T.BooleanType)):
-            return fn(column.try_cast(T.DoubleType()), F.lit(float(value)))
-        return _unknown()
+            return f"(TRY_CAST({column} AS DOUBLE) {sym} {sql_lit(float(value))})"
+        return UNKNOWN
     if isinstance(value, bool):
         if isinstance(col_type, T.BooleanType):
-            return fn(column, F.lit(value))
-        return fn(column.cast(T.StringType()), F.lit(value).cast(T.StringType()))
-    # text literal
+            return f"({column} {sym} {sql_lit(value)})"
+        return f"(CAST({column} AS STRING) {sym} {quote(str(value).lower())})"
     text = str(value)
     if isinstance(col_type, T.StringType):
-        return fn(column, F.lit(text))
+        return f"({column} {sym} {quote(text)})"
     if is_numeric_type(col_type):
-        return fn(column, F.lit(text).try_cast(T.DoubleType()))
-    if isinstance(col_type, (T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)):
-        return fn(column, F.lit(text).try_cast(col_type))
-    return fn(column.cast(T.StringType()), F.lit(text))
+        return f"({column} {sym} TRY_CAST({quote(text)} AS DOUBLE))"
+    if isinstance(col_type, _DATETIME_TYPES + (T.BooleanType,)):
+        return f"({column} {sym} TRY_CAST({quote(text)} AS {col_type.simpleString()}))"
+    return f"(CAST({column} AS STRING) {sym} {quote(text)})"
 
 
-def between(column: Column, col_type: T.DataType, lo: Any, hi: Any) -> Column:
+def between(column: str, col_type: T.DataType, lo: Any, hi: Any) -> str:
     """Inclusive range; reversed bounds match nothing."""
-    dates = isinstance(col_type, (T.DateType, T.TimestampType, T.TimestampNTZType))
-    return compare(column, col_type, ">=", lo, detect_dates=dates) & compare(
-        column, col_type, "<=", hi, detect_dates=dates
-    )
+    dates = isinstance(col_type, _DATETIME_TYPES)
+    return f"({compare(column, col_type, '>=', lo, dates)} AND {compare(column, col_type, '<=', hi, dates)})"
 
 
-def membership(column: Column, col_type: T.DataType, values: tuple) -> Column:
+def membership(column: str, col_type: T.DataType, values: tuple) -> str:
     """``column IN values`` under SQL NULL semantics, types made explicit."""
     non_null = [v for v in values if v is not None]
     has_null = len(non_null) != len(values)
     if isinstance(col_type, T.NullType):
-        return _unknown()
+        return UNKNOWN
     if non_null and all(is_number(v) for v in non_null) and is_numeric_type(col_type):
         target, left = settle_type([col_type] + [literal_type(v) for v in non_null]), column
     elif non_null and all(isinstance(v, bool) for v in non_null) and isinstance(col_type, T.BooleanType):
         target, left = col_type, column
     else:
         target = T.StringType()
-        left = column if isinstance(col_type, T.StringType) else column.cast(T.StringType())
-    lits = [typed_lit(v, target) for v in non_null]
+        left = column if isinstance(col_type, T.StringType) else f"CAST({column} AS STRING)"
+    items = [typed_lit(v, target) for v in non_null]
     if has_null:
-        lits.append(F.lit(None).cast(target))
-    if not lits:
-        return _unknown()
-    return left.isin(*lits)
+        items.append(f"CAST(NULL AS {target.simpleString()})")
+    if not items:
+        return UNKNOWN
+    return f"({left} IN ({', '.join(items)}))"

@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ruleweave.functions.literals import ident, quote
+from ruleweave.operators.partitioning import spread
 from ruleweave.operators.prepare import DECISION_COLUMNS, prepare, start_initial
 from ruleweave.operators.routing import DEFAULT_ROUTES, HOLD, OVERDUE, TRICKLE, RouteConfig, route_label, route_list
 from ruleweave.operators.rules import AppliedRules, apply_rules_detailed
@@ -27,7 +29,7 @@ def assign_initial_detailed(
 ) -> AppliedRules:
     """Prepare every row, clear decisions, empty the agency, apply one rule
     set to all rows. Source columns are the prepared columns."""
-    src = df if prepared else prepare(df)
+    src = spread(df if prepared else prepare(df))
     source = src.schema
     return apply_rules_detailed(start_initial(src), rules, source, strict=strict, hits=hits)
 
@@ -57,6 +59,7 @@ def assign_daily_detailed(
     if overlap not in ("last", "all") or unmatched not in ("drop", "keep"):
         raise ValueError("overlap must be last|all and unmatched drop|keep")
     source = prepared.schema
+    prepared = spread(prepared)
     if overlap == "last":
         df = prepared.withColumn(ROUTE_COLUMN, route_label(cfg))
     else:
@@ -73,7 +76,7 @@ def assign_daily_detailed(
         {c: F.when(cleared, F.lit(None).cast(types[c])).otherwise(F.col(c)) for c in DECISION_COLUMNS if c in types}
     )
     segments = [
-        Segment(routes[name], route == F.lit(name), name) for name in (OVERDUE, TRICKLE) if routes.get(name) is not None
+        Segment(routes[name], f"{ident(ROUTE_COLUMN)} = {quote(name)}", name) for name in (OVERDUE, TRICKLE) if routes.get(name) is not None
     ]
     applied = apply_rules_detailed(df, segments, source, strict=strict, hits=hits, reserved=[ROUTE_COLUMN])
     if not keep_route:
@@ -102,6 +105,7 @@ def assign_daily_versions(
     (version, routed document): one scan, rows fanned out per version, each
     version's branches guarded by (version, route)."""
     source = prepared.schema
+    prepared = spread(prepared)
     names = list(versions)
     df = prepared.withColumn(ROUTE_COLUMN, route_label(cfg)).filter(F.col(ROUTE_COLUMN).isNotNull())
     df = df.withColumn(version_column, F.explode(F.array(*[F.lit(v) for v in names])))
@@ -116,7 +120,7 @@ def assign_daily_versions(
         for name in (OVERDUE, TRICKLE):
             rs = versions[v].get(name)
             if rs is not None:
-                guard = (F.col(version_column) == F.lit(v)) & (route == F.lit(name))
+                guard = f"{ident(version_column)} = {quote(v)} AND {ident(ROUTE_COLUMN)} = {quote(name)}"
                 segments.append(Segment(rs, guard, f"{v}/{name}"))
     out = apply_rules_detailed(df, segments, source, reserved=[ROUTE_COLUMN, version_column]).df.drop(ROUTE_COLUMN)
     return out.select(version_column, *[c for c in out.columns if c != version_column])
@@ -125,7 +129,7 @@ def assign_daily_versions(
 def segment(prepared: DataFrame, rules: RuleSet, strict: bool = False) -> DataFrame:
     """Apply the segmentation rule set to every row; rows no rule matches keep
     their treatment."""
-    return apply_rules_detailed(prepared, rules, prepared.schema, strict=strict).df
+    return apply_rules_detailed(spread(prepared), rules, prepared.schema, strict=strict).df
 
 
 __all__ = [
@@ -137,3 +141,46 @@ __all__ = [
     "assign_daily_versions",
     "segment",
 ]
+
+
+def compare_versions(
+    prepared: DataFrame,
+    first: Mapping[str, RuleSet],
+    second: Mapping[str, RuleSet],
+    columns: tuple = ("regla", "Canal", "Sub_estrategia", "agencia"),
+    suffixes: tuple = ("_a", "_b"),
+    cfg: RouteConfig = DEFAULT_ROUTES,
+) -> DataFrame:
+    """The daily run under two rule versions side by side, in one pass.
+
+    Routes do not depend on the version, so each routed row is decided by the
+    first version, its results for ``columns`` are set aside, the columns that
+    version wrote are restored to their routed values, and the second version
+    decides the same row. No join, no second scan.
+    """
+    source = prepared.schema
+    df = spread(prepared).withColumn(ROUTE_COLUMN, route_label(cfg)).filter(F.col(ROUTE_COLUMN).isNotNull())
+    route = F.col(ROUTE_COLUMN)
+    cleared = route.isin(TRICKLE, HOLD)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    df = df.withColumns(
+        {c: F.when(cleared, F.lit(None).cast(types[c])).otherwise(F.col(c)) for c in DECISION_COLUMNS if c in types}
+    )
+    base_columns = list(df.columns)
+    stash = {c: f"__orig_{c}" for c in base_columns if c != ROUTE_COLUMN}
+    df = df.withColumns({s: F.col(c) for c, s in stash.items()})
+    reserved = [ROUTE_COLUMN, *stash.values()]
+
+    def run(df: DataFrame, routes: Mapping[str, RuleSet]) -> DataFrame:
+        segs = [Segment(routes[n], f"{ident(ROUTE_COLUMN)} = {quote(n)}", n) for n in (OVERDUE, TRICKLE) if routes.get(n) is not None]
+        return apply_rules_detailed(df, segs, source, reserved=reserved).df
+
+    df = run(df, first)
+    df = df.withColumns({f"{c}{suffixes[0]}": F.col(c) for c in columns})
+    created = [c for c in df.columns if c not in base_columns and c not in stash.values() and not c.endswith(suffixes[0])]
+    restore = {c: F.col(s) for c, s in stash.items()}
+    restore.update({c: F.lit(None).cast(df.schema[c].dataType) for c in created})
+    df = df.withColumns(restore)
+    df = run(df, second)
+    df = df.withColumns({f"{c}{suffixes[1]}": F.col(c) for c in columns})
+    return df.drop(ROUTE_COLUMN, *stash.values())

@@ -8,17 +8,20 @@ dropped and which rule files are refused.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ruleweave.functions.literals import ident, typed_lit
 from ruleweave.plans.compiler import RulePlan, RuleReport, Segment, compile_rules, predicate
 from ruleweave.plans.ruleset import RuleSet
 from ruleweave.plans.validation import OK, classify
 
+CONDITIONS_PER_PROJECTION = 16
+
 
 def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
     if isinstance(rules, RuleSet):
@@ -29,57 +32,45 @@ def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
 
 
 def execute_plan(df: DataFrame, plan: RulePlan) -> DataFrame:
-    """Run a compiled plan: one projection for casts and new columns, then
-    two per stage."""
-    first = {name: F.col(name).cast(t) for name, t in plan.casts.items()}
-    first.update({name: F.lit(None).cast(t) for name, t in plan.added})
+    """Run a compiled plan: one projection for casts and new columns, then per
+    stage projections of condition flags and one of assignments, each a
+    single ``CASE`` over flags per written column."""
+    first = {name: f"CAST({ident(name)} AS {t.simpleString()})" for name, t in plan.casts.items()}
+    first.update({name: f"CAST(NULL AS {t.simpleString()})" for name, t in plan.added})
     if first:
-        df = df.withColumns(first)
-    scratch: list[str] = []
-    for k, stage in enumerate(plan.stages):
-        per_column: dict[str, dict[tuple[int, int], object]] = {}
+        df = _project(df, first, drop=())
+    for stage in plan.stages:
+        flags = {cid: f"__c_{cid}" for cid in stage.conditions}
+        items = list(stage.conditions.items())
+        for start in range(0, len(items), CONDITIONS_PER_PROJECTION):
+            chunk = items[start : start + CONDITIONS_PER_PROJECTION]
+            df = _project(df, {flags[cid]: f"coalesce({cond}, false)" for cid, cond in chunk}, drop=())
+        per_column: dict[str, list] = {}
         for a in stage.assignments:
-            per_column.setdefault(a.field, {})[(a.segment, a.rule_pos)] = a
-        groups: dict[tuple, list[str]] = {}
-        for name, by_rule in per_column.items():
-            groups.setdefault(tuple(by_rule), []).append(name)
-        index_exprs: dict[str, Column] = {}
-        value_exprs: dict[str, Column] = {}
-        for g, (rule_keys, names) in enumerate(groups.items()):
-            if len(rule_keys) == 1:
-                for name in names:
-                    a = per_column[name][rule_keys[0]]
-                    lit = _lit(a.value, plan.output_types[name])
-                    value_exprs[name] = F.when(a.condition, lit).otherwise(F.col(name))
-                continue
-            idx_name = f"__idx_{k}_{g}"
-            scratch.append(idx_name)
-            reps = [per_column[names[0]][key] for key in rule_keys]
-            idx = None
-            for pos in range(len(reps), 0, -1):
-                cond = reps[pos - 1].condition
-                idx = F.when(cond, F.lit(pos)) if idx is None else idx.when(cond, F.lit(pos))
-            index_exprs[idx_name] = idx
-            for name in names:
-                t = plan.output_types[name]
-                values = F.array(*[_lit(per_column[name][key].value, t) for key in rule_keys])
-                value_exprs[name] = F.when(F.col(idx_name).isNull(), F.col(name)).otherwise(
-                    F.element_at(values, F.col(idx_name))
-                )
-        index_exprs.update(dict(stage.hits))
-        if index_exprs:
-            df = df.withColumns(index_exprs)
-        if value_exprs:
-            df = df.withColumns(value_exprs)
-    if scratch:
-        df = df.drop(*scratch)
+            per_column.setdefault(a.field, []).append(a)
+        values: dict[str, str] = {}
+        for name, assignments in per_column.items():
+            t = plan.output_types[name]
+            branches = " ".join(
+                f"WHEN {ident(flags[a.condition_id])} THEN {typed_lit(a.value, t)}" for a in reversed(assignments)
+            )
+            values[name] = f"CASE {branches} ELSE {ident(name)} END"
+        values.update({hit: ident(flags[cid]) for hit, cid in stage.hits})
+        df = _project(df, values, drop=set(flags.values()))
+        df = df.observe(f"rules_stage_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
     return df
 
 
-def _lit(value, t: T.DataType) -> Column:
-    from ruleweave.functions.literals import typed_lit
-
-    return typed_lit(value, t)
+def _project(df: DataFrame, exprs: dict[str, str], drop) -> DataFrame:
+    """One projection: replace or append the given expressions, keep every
+    other column in place, drop the named scratch columns."""
+    out = []
+    for c in df.columns:
+        if c in drop:
+            continue
+        out.append(f"{exprs[c]} AS {ident(c)}" if c in exprs else ident(c))
+    out += [f"{e} AS {ident(n)}" for n, e in exprs.items() if n not in df.columns]
+    return df.selectExpr(*out)
 
 
 class AppliedRules:
@@ -142,4 +133,4 @@ def filter_where(df: DataFrame, conditions: list, source_columns: Iterable[str]
             preds.append(predicate(cond, cl.values, types[cond.field]))
     if not preds:
         return df
-    return df.filter(F.coalesce(reduce(lambda a, b: a & b, preds), F.lit(False)))
+    return df.filter(F.expr(f"coalesce({' AND '.join(preds)}, false)"))

@@ -6,18 +6,19 @@ each output re-tests its rule's condition. Written naively that is one
 ``withColumn`` per output, which grows the plan with every rule.
 
 Here the assignments are cut into *stages*. A new stage starts only when a
-condition reads a column that an earlier assignment of the same stage wrote,
+rule's condition reads a column that an earlier rule of the same stage wrote,
 so within a stage every condition sees the stage's starting values and the
-result per column is simply the last matching assignment. Each stage becomes
-two projections: one computes, per group of columns written by the same
-rules, the index of the winning rule (a single ``CASE``); the next picks the
-value by index from a literal array. A stage's projections never depend on
-row order or other rows, so the whole stack stays in one codegen stage, with
-no shuffle.
+result per column is the last matching assignment. A rule that assigns a
+field its own condition reads needs no new stage: its later outputs test the
+condition with the just-assigned literal in place of the field, which
+Catalyst folds to a constant. Each stage becomes a few projections of
+condition flags (chunked so generated methods stay small) and one projection
+of ``CASE`` expressions over those flags. Nothing depends on row order or
+other rows, so the stack stays in one codegen stage, with no shuffle.
 
 Several rule sets can share one pass when each carries a *guard* (for
 example a route label): guards select disjoint rows, so dependencies are
-tracked per guard and the sets interleave freely.
+tracked per guard and the k-th stages of all sets run together.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ruleweave.functions import literals as L
@@ -43,10 +42,11 @@ from ruleweave.plans.validation import (
 
 @dataclass
 class Segment:
-    """A rule set applied to the rows its guard selects (all rows if None)."""
+    """A rule set applied to the rows its guard (SQL text) selects, or to all
+    rows."""
 
     rules: RuleSet
-    guard: Column | None = None
+    guard: str | None = None
     key: str = ""
 
 
@@ -54,15 +54,17 @@ class Segment:
 class Assignment:
     segment: int
     rule_pos: int
+    output_pos: int
     field: str
     value: Any
-    condition: Column
+    condition_id: str
 
 
 @dataclass
 class Stage:
+    conditions: dict[str, str] = field(default_factory=dict)
     assignments: list[Assignment] = field(default_factory=list)
-    hits: list[tuple[str, Column]] = field(default_factory=list)
+    hits: list[tuple[str, str]] = field(default_factory=list)
 
 
 @dataclass
@@ -85,16 +87,17 @@ class RulePlan:
     reports: list[RuleReport]
 
 
-def predicate(cond: Condition, values: tuple, col_type: T.DataType) -> Column:
-    """One condition as a Column; NULL means no match."""
-    c = F.col(cond.field)
+def predicate(cond: Condition, values: tuple, col_type: T.DataType, column: str | None = None) -> str:
+    """One condition as SQL text; NULL means no match. ``column`` replaces
+    the field (for example by a literal the rule just assigned)."""
+    c = L.ident(cond.field) if column is None else column
     op = cond.operation
     if op == "in":
         return L.membership(c, col_type, values)
     if op == "not in":
         if len(values) == 1:
-            return (~L.compare(c, col_type, "=", values[0], detect_dates=False)) | c.isNull()
-        return (~L.membership(c, col_type, values)) | c.isNull()
+            return f"((NOT {L.compare(c, col_type, '=', values[0], detect_dates=False)}) OR {c} IS NULL)"
+        return f"((NOT {L.membership(c, col_type, values)}) OR {c} IS NULL)"
     if op in RANGE_OPS:
         return L.between(c, col_type, values[0], values[1])
     if op in COMPARISON_OPS:
@@ -102,6 +105,24 @@ def predicate(cond: Condition, values: tuple, col_type: T.DataType) -> Column:
     raise AssertionError(op)
 
 
+def _rule_condition(
+    kept: list[tuple[Condition, tuple]],
+    types: dict[str, T.DataType],
+    assigned: dict[str, Any],
+    output_types: dict[str, T.DataType],
+    guard: str | None,
+) -> str:
+    parts = []
+    for cond, values in kept:
+        override = None
+        if cond.field in assigned:
+            override = L.typed_lit(assigned[cond.field], output_types[cond.field])
+        parts.append(predicate(cond, values, types[cond.field], override))
+    if guard is not None:
+        parts.insert(0, f"({guard})")
+    return " AND ".join(parts)
+
+
 def _first(value: Any) -> Any:
     return value[0] if isinstance(value, list) else value
 
@@ -182,14 +203,14 @@ def compile_rules(
         added.append((name, dtype))
         types[name] = dtype
 
-    stages: list[Stage] = [Stage()]
-    written: set[tuple[int, str]] = set()
+    per_segment: list[list[Stage]] = []
     reports: list[RuleReport] = []
     for s, seg in enumerate(segments):
         working = set(df_cols)
+        stages: list[Stage] = [Stage()]
+        written: set[str] = set()
         for r, rule in enumerate(seg.rules.rules):
-            conds: list[Column] = []
-            reads: set[str] = set()
+            kept: list[tuple[Condition, tuple]] = []
             dropped = 0
             for cond, cl in classified[s][r]:
                 if cond.field not in working:
@@ -198,32 +219,49 @@ def compile_rules(
                 if cl.status != OK:
                     dropped += 1
                     continue
-                conds.append(predicate(cond, cl.values, types[cond.field]))
-                reads.add(cond.field)
-            if not conds:
+                kept.append((cond, cl.values))
+            if not kept:
                 reports.append(RuleReport(seg.key, seg.rules.name, rule.position, rule.name, True, dropped, None))
                 continue
-            condition = conds[0]
-            for extra in conds[1:]:
-                condition = condition & extra
-            if seg.guard is not None:
-                condition = seg.guard & condition
+            reads = {c.field for c, _ in kept}
+            if reads & written:
+                stages.append(Stage())
+                written = set()
+            stage = stages[-1]
             hit_name = f"__hit_{s}_{rule.position}" if hits else None
             reports.append(RuleReport(seg.key, seg.rules.name, rule.position, rule.name, False, dropped, hit_name))
-            recorded = False
-            for out in rule.outputs:
+            # Each output re-tests the condition: after the rule assigns a
+            # field it reads, later outputs see that literal in its place.
+            assigned: dict[str, Any] = {}
+            cond_id = None
+            for o, out in enumerate(rule.outputs):
                 if out.field not in working:
                     working.add(out.field)
                     ensure(out.field, output_types[out.field])
-                if any((s, f) in written for f in reads):
-                    stages.append(Stage())
-                    written = set()
-                if hit_name and not recorded:
-                    stages[-1].hits.append((hit_name, F.coalesce(condition, F.lit(False))))
-                    recorded = True
-                stages[-1].assignments.append(Assignment(s, rule.position, out.field, _first(out.value), condition))
-                written.add((s, out.field))
-            if hit_name and not recorded:
-                stages[-1].hits.append((hit_name, F.coalesce(condition, F.lit(False))))
-    stages = [st for st in stages if st.assignments or st.hits]
+                if cond_id is None or (o > 0 and rule.outputs[o - 1].field in reads):
+                    cond_id = f"{s}_{rule.position}_{o}"
+                    stage.conditions[cond_id] = _rule_condition(kept, types, assigned, output_types, seg.guard)
+                if hit_name and o == 0:
+                    stage.hits.append((hit_name, cond_id))
+                stage.assignments.append(Assignment(s, rule.position, o, out.field, _first(out.value), cond_id))
+                written.add(out.field)
+                if out.field in reads:
+                    assigned[out.field] = _first(out.value)
+            if not rule.outputs and hit_name:
+                cond_id = f"{s}_{rule.position}_0"
+                stage.conditions[cond_id] = _rule_condition(kept, types, assigned, output_types, seg.guard)
+                stage.hits.append((hit_name, cond_id))
+        per_segment.append([st for st in stages if st.assignments or st.hits])
+    # Guards select disjoint rows, so the k-th stages of all segments can run
+    # together.
+    depth = max((len(st) for st in per_segment), default=0)
+    stages = []
+    for k in range(depth):
+        merged = Stage()
+        for seg_stages in per_segment:
+            if k < len(seg_stages):
+                merged.conditions.update(seg_stages[k].conditions)
+                merged.assignments.extend(seg_stages[k].assignments)
+                merged.hits.extend(seg_stages[k].hits)
+        stages.append(merged)
     return RulePlan(casts, added, stages, output_types, reports)

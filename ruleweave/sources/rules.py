@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ruleweave.plans.ruleset import MISSING, RuleSet
 from ruleweave.plans.validation import RuleSetError, fatal_problems, strict_findings
+from ruleweave.session import ship_package
 
 
 def read_rule_documents(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -116,6 +117,7 @@ def flatten_rules(documents: DataFrame) -> DataFrame:
     """One row per condition and per output of every rule, with 0-based
     positions and the literals as compact JSON text. Files that are not JSON
     give no row."""
+    ship_package()
     return documents.select("file_name", "body").mapInPandas(_flatten, FLAT_SCHEMA)
 
 
@@ -140,6 +142,7 @@ def validate_rule_documents(documents: DataFrame, columns: Iterable[str]) -> Dat
                     out.append((name, p.rule_pos, None if p.rule is None else str(p.rule), p.problem))
             yield pd.DataFrame(out, columns=["file_name", "rule_pos", "rule", "problem"]).astype({"rule_pos": "Int32"})
 
+    ship_package()
     return documents.select("file_name", "body").mapInPandas(run, VALIDATION_SCHEMA)
 
 
@@ -165,6 +168,7 @@ def strict_check_documents(documents: DataFrame, source_columns: Iterable[str])
                 {"rule_pos": "Int32", "item_pos": "Int32"}
             )
 
+    ship_package()
     return documents.select("file_name", "body").mapInPandas(run, STRICT_SCHEMA)
 
 
