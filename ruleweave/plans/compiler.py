@@ -232,15 +232,24 @@ def compile_rules(
             reports.append(RuleReport(seg.key, seg.rules.name, rule.position, rule.name, False, dropped, hit_name))
             # Each output re-tests the condition: after the rule assigns a
             # field it reads, later outputs see that literal in its place.
+            # An output runs only if every earlier output's test held too, so
+            # each new test is ANDed onto the previous one.
             assigned: dict[str, Any] = {}
             cond_id = None
+            current = ""
             for o, out in enumerate(rule.outputs):
                 if out.field not in working:
                     working.add(out.field)
                     ensure(out.field, output_types[out.field])
-                if cond_id is None or (o > 0 and rule.outputs[o - 1].field in reads):
+                if cond_id is None:
                     cond_id = f"{s}_{rule.position}_{o}"
-                    stage.conditions[cond_id] = _rule_condition(kept, types, assigned, output_types, seg.guard)
+                    current = _rule_condition(kept, types, assigned, output_types, seg.guard)
+                    stage.conditions[cond_id] = current
+                elif rule.outputs[o - 1].field in reads:
+                    cond_id = f"{s}_{rule.position}_{o}"
+                    retest = _rule_condition(kept, types, assigned, output_types, None)
+                    current = f"({current}) AND ({retest})"
+                    stage.conditions[cond_id] = current
                 if hit_name and o == 0:
                     stage.hits.append((hit_name, cond_id))
                 stage.assignments.append(Assignment(s, rule.position, o, out.field, _first(out.value), cond_id))

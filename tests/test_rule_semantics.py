@@ -209,3 +209,12 @@ def test_unrouted_dropped_or_kept(spark):
     rows = [("a", 10.0, "X001", None, "Regular", "prev", "mail", "SI", "c")]
     assert _routes(spark, rows) == []
     assert len(_routes(spark, rows, unmatched="keep")) == 1
+
+
+def test_retest_keeps_original_condition(spark):
+    # The rule writes a value its own condition accepts; rows that failed the
+    # condition at the start must still get none of its outputs.
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.StringType()), T.StructField("y", T.StringType())])
+    rules = [hit("x", "in", [["F003", "F020"]], out=[{"field": "x", "value": "F003"}, {"field": "y", "value": "hit"}])]
+    _, rows = run(spark, ["C030", "F020"], rules, schema)
+    assert [(r["x"], r["y"]) for r in rows] == [("C030", "old"), ("F003", "hit")]
