@@ -91,7 +91,7 @@ def closing_winners_stream(lines: DataFrame, fields=CLOSING_FIELDS) -> DataFrame
 
 def run_closing_stream(
     lines: DataFrame, contracts: DataFrame, state_dir: str, checkpoint: str, id_column: str = "contrato_id"
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep per-contract winners current; each micro-batch writes the winners
     it changed under its own batch id (rewritten if the batch is replayed)
     and its rejected lines beside them."""
@@ -108,16 +108,20 @@ def run_closing_stream(
         .filter(F.col("reason").isNotNull())
         .drop("__known")
     )
-    rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint + "_rejects").trigger(
-        availableNow=True
-    ).start(os.path.join(state_dir, "rejects"))
-    return (
+    reject_query = (
+        rejects.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint + "_rejects")
+        .trigger(availableNow=True)
+        .start(os.path.join(state_dir, "rejects"))
+    )
+    winner_query = (
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
+    return [winner_query, reject_query]
 
 
 def current_collection(spark: SparkSession, contracts: DataFrame, state_dir: str, fields=CLOSING_FIELDS) -> DataFrame:
