@@ -12,9 +12,8 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ruleweave.jobs.decisions import assign_daily_detailed, assign_initial_detailed, segment
 from ruleweave.operators.collection import merge_closings
@@ -26,51 +25,18 @@ from ruleweave.plans.ruleset import RuleSet
 from ruleweave.sources.rules import load_rule_set
 from ruleweave.sources.sinks import publish, refuse_same, to_messages, write
 
-COVERAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("rule_pos", T.IntegerType()),
-        T.StructField("rule", T.StringType()),
-        T.StructField("skipped", T.BooleanType()),
-        T.StructField("dropped_conditions", T.IntegerType()),
-        T.StructField("hit_column", T.StringType()),
-    ]
-)
-
-
-def _report_frame(spark: SparkSession, applied: AppliedRules) -> DataFrame:
-    rows = [
-        (r.file_name, r.rule_pos, None if r.rule is None else str(r.rule), r.skipped, r.dropped_conditions, r.hit_column)
-        for r in applied.reports
-    ]
-    return spark.createDataFrame(rows, COVERAGE_SCHEMA)
-
 
 def coverage(applied: AppliedRules) -> DataFrame:
     """One row per rule: skipped, conditions dropped, and rows its remaining
-    conditions matched when it was reached (NULL when skipped). One global
-    aggregate of per-rule hit flags, then an unpivot of that single row."""
-    spark = applied.df.sparkSession
-    meta = _report_frame(spark, applied)
-    hits = applied.hit_columns
-    if hits:
-        counts = applied.df.agg(*[F.count_if(F.col(h)).alias(h) for h in hits])
-        long = counts.unpivot([], hits, "hit_column", "rows_matched")
-        out = meta.join(F.broadcast(long), "hit_column", "left")
-    else:
-        out = meta.withColumn("rows_matched", F.lit(None).cast("bigint"))
-    return out.select("file_name", "rule_pos", "rule", "skipped", "dropped_conditions", "rows_matched")
+    conditions matched when it was reached (NULL when skipped). The counts are
+    metrics gathered while the decided rows are computed once (no-op sink)."""
+    applied.df.write.format("noop").mode("overwrite").save()
+    return _coverage_from(applied.df.sparkSession, applied, applied.hit_counts())
 
 
 def _write_observed(applied: AppliedRules, path: str, format: str = "parquet") -> dict:
-    hits = applied.hit_columns
-    df = applied.df
-    obs = None
-    if hits:
-        obs = Observation("rule_hits")
-        df = df.observe(obs, *[F.count_if(F.col(h)).alias(h) for h in hits])
-    write(df.drop(*hits), path, format, "overwrite")
-    return obs.get if obs is not None else {}
+    write(applied.df, path, format, "overwrite")
+    return applied.hit_counts()
 
 
 def _coverage_from(spark: SparkSession, applied: AppliedRules, counts: dict) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +20,6 @@ from ruleweave.plans.compiler import RulePlan, RuleReport, Segment, compile_rule
 from ruleweave.plans.ruleset import RuleSet
 from ruleweave.plans.validation import OK, classify
 
-CONDITIONS_PER_PROJECTION = 16
-
-
 def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
     if isinstance(rules, RuleSet):
         return [Segment(rules, None, rules.name)]
@@ -31,20 +28,19 @@ def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
     return [r if isinstance(r, Segment) else Segment(r, None, r.name) for r in rules]
 
 
-def execute_plan(df: DataFrame, plan: RulePlan) -> DataFrame:
+def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None) -> DataFrame:
     """Run a compiled plan: one projection for casts and new columns, then per
-    stage projections of condition flags and one of assignments, each a
-    single ``CASE`` over flags per written column."""
+    stage a projection of condition flags and one of ``CASE`` expressions over
+    them. After each stage a metrics node counts its rows (and, when
+    ``observations`` is given, how many rows each rule matched); it also keeps
+    every whole-stage-codegen unit within the JVM's method size limit."""
     first = {name: f"CAST({ident(name)} AS {t.simpleString()})" for name, t in plan.casts.items()}
     first.update({name: f"CAST(NULL AS {t.simpleString()})" for name, t in plan.added})
     if first:
         df = _project(df, first, drop=())
     for stage in plan.stages:
         flags = {cid: f"__c_{cid}" for cid in stage.conditions}
-        items = list(stage.conditions.items())
-        for start in range(0, len(items), CONDITIONS_PER_PROJECTION):
-            chunk = items[start : start + CONDITIONS_PER_PROJECTION]
-            df = _project(df, {flags[cid]: f"coalesce({cond}, false)" for cid, cond in chunk}, drop=())
+        df = _project(df, {flags[cid]: f"coalesce({cond}, false)" for cid, cond in stage.conditions.items()}, drop=())
         per_column: dict[str, list] = {}
         for a in stage.assignments:
             per_column.setdefault(a.field, []).append(a)
@@ -55,9 +51,16 @@ def execute_plan(df: DataFrame, plan: RulePlan) -> DataFrame:
                 f"WHEN {ident(flags[a.condition_id])} THEN {typed_lit(a.value, t)}" for a in reversed(assignments)
             )
             values[name] = f"CASE {branches} ELSE {ident(name)} END"
-        values.update({hit: ident(flags[cid]) for hit, cid in stage.hits})
-        df = _project(df, values, drop=set(flags.values()))
-        df = df.observe(f"rules_stage_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+        df = _project(df, values, drop=())
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if observations is not None:
+            metrics += [F.count_if(F.col(flags[cid])).alias(hit) for hit, cid in stage.hits]
+            obs = Observation(f"rules_{uuid.uuid4().hex}")
+            observations.append(obs)
+            df = df.observe(obs, *metrics)
+        else:
+            df = df.observe(f"rules_{uuid.uuid4().hex}", *metrics)
+        df = _project(df, {}, drop=set(flags.values()))
     return df
 
 
@@ -74,11 +77,13 @@ def _project(df: DataFrame, exprs: dict[str, str], drop) -> DataFrame:
 
 
 class AppliedRules:
-    """The decided DataFrame plus, per rule, whether it ran and its hit column."""
+    """The decided DataFrame plus, per rule, whether it ran; with hits on,
+    the rows each rule matched are counted during the first action."""
 
-    def __init__(self, df: DataFrame, plan: RulePlan):
+    def __init__(self, df: DataFrame, plan: RulePlan, observations: list | None = None):
         self.df = df
         self.plan = plan
+        self.observations = observations
 
     @property
     def reports(self) -> list[RuleReport]:
@@ -88,8 +93,12 @@ class AppliedRules:
     def hit_columns(self) -> list[str]:
         return [r.hit_column for r in self.plan.reports if r.hit_column]
 
-    def without_hits(self) -> DataFrame:
-        return self.df.drop(*self.hit_columns) if self.hit_columns else self.df
+    def hit_counts(self) -> dict[str, int]:
+        """Rows matched per rule; valid once an action has run on ``df``."""
+        counts: dict[str, int] = {}
+        for obs in self.observations or []:
+            counts.update({k: int(v) for k, v in obs.get.items() if k != "rows"})
+        return counts
 
 
 def apply_rules_detailed(
@@ -101,7 +110,8 @@ def apply_rules_detailed(
     reserved: Iterable[str] = (),
 ) -> AppliedRules:
     plan = compile_rules(df.schema, _segments(rules), source_columns, strict, hits, reserved)
-    return AppliedRules(execute_plan(df, plan), plan)
+    observations: list | None = [] if hits else None
+    return AppliedRules(execute_plan(df, plan, observations), plan, observations)
 
 
 def apply_rules(

@@ -11,9 +11,8 @@ so within a stage every condition sees the stage's starting values and the
 result per column is the last matching assignment. A rule that assigns a
 field its own condition reads needs no new stage: its later outputs test the
 condition with the just-assigned literal in place of the field, which
-Catalyst folds to a constant. Each stage becomes a few projections of
-condition flags (chunked so generated methods stay small) and one projection
-of ``CASE`` expressions over those flags. Nothing depends on row order or
+Catalyst folds to a constant. Each stage becomes a projection of condition
+flags and one projection of ``CASE`` expressions over those flags. Nothing depends on row order or
 other rows, so the stack stays in one codegen stage, with no shuffle.
 
 Several rule sets can share one pass when each carries a *guard* (for

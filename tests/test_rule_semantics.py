@@ -175,8 +175,9 @@ def test_coverage_counts_rows_at_reach(spark):
     df = spark.createDataFrame([(1, 1.0, "old"), (2, 1.0, "old"), (3, 2.0, "old")], SCHEMA)
     rules = rule_set([hit("x", "=", [1], out=[{"field": "x", "value": 2}]), hit("x", "=", [2]), hit("zz", "=", [1])])
     applied = apply_rules_detailed(df, rules, hits=True)
-    counts = applied.df.selectExpr(*[f"sum(cast({h} as int))" for h in applied.hit_columns]).collect()[0]
-    assert list(counts) == [2, 3]
+    applied.df.write.format("noop").mode("overwrite").save()
+    counts = applied.hit_counts()
+    assert [counts[h] for h in applied.hit_columns] == [2, 3]
     assert [r.skipped for r in applied.reports] == [False, False, True]
 
 
