@@ -38,9 +38,11 @@ def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None
     first.update({name: f"CAST(NULL AS {t.simpleString()})" for name, t in plan.added})
     if first:
         df = _project(df, first, drop=())
+    previous: set[str] = set()
     for stage in plan.stages:
         flags = {cid: f"__c_{cid}" for cid in stage.conditions}
-        df = _project(df, {flags[cid]: f"coalesce({cond}, false)" for cid, cond in stage.conditions.items()}, drop=())
+        conds = {flags[cid]: f"coalesce({cond}, false)" for cid, cond in stage.conditions.items()}
+        df = _project(df, conds, drop=previous)
         per_column: dict[str, list] = {}
         for a in stage.assignments:
             per_column.setdefault(a.field, []).append(a)
@@ -60,7 +62,9 @@ def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None
             df = df.observe(obs, *metrics)
         else:
             df = df.observe(f"rules_{uuid.uuid4().hex}", *metrics)
-        df = _project(df, {}, drop=set(flags.values()))
+        previous = set(flags.values())
+    if previous:
+        df = _project(df, {}, drop=previous)
     return df
 
 

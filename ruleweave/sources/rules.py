@@ -26,7 +26,7 @@ def read_rule_documents(spark: SparkSession, path: str, format: str = "parquet")
     file; any other format reads a table that already has those columns.
     """
     if format == "json":
-        return spark.read.option("wholetext", True).text(path).select(
+        return spark.read.text(path, wholetext=True).select(
             F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
             F.col("value").alias("body"),
         )
