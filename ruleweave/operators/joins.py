@@ -1,15 +1,21 @@
 """Enrichment joins that survive hot keys.
 
 A placeholder debtor can hold a tenth (or a third) of all contracts. A plain
-shuffle join sends all of that key's rows to one task. ``left_join`` splits
-the left side three ways:
+shuffle join sends all of that key's rows to one task. ``left_join`` salts
+instead, in one pass over the left side:
 
-* rows with a NULL key never match, so they skip the join;
-* rows of *hot* keys (each above a fraction of all rows) are joined against
-  only those keys' right rows, broadcast; at most ``1/fraction`` keys can be
-  hot, so the broadcast side has a proven bound;
-* every other row takes an ordinary equi-join, which Spark plans as a
-  broadcast or sort-merge join from its own size estimate.
+* keys holding more than ``fraction`` of the left rows are *hot*; at most
+  ``1/fraction`` keys can be, so the list is small and bounded;
+* a left row with a hot or NULL key gets a salt from a hash of its content
+  (deterministic, so a recomputed task sends each row to the same place);
+  other rows get salt 0;
+* each hot key's dimension rows are repeated once per salt, so the join on
+  (key, salt) spreads a hot key over ``salts`` tasks. The right side grows by
+  at most hot keys x salts rows.
+
+NULL keys never match, but salting them too keeps them from piling up in one
+task. The join itself is an ordinary equi-join that Spark plans as broadcast
+or sort-merge from its size estimate.
 """
 
 from __future__ import annotations
@@ -19,18 +25,23 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> list:
-    """Keys holding more than ``fraction`` of the rows: at most 1/fraction."""
-    total = df.count()
+    """Keys holding more than ``fraction`` of the rows: at most 1/fraction.
+
+    A row count, then one aggregate over the key column (partially
+    aggregated in each task); only the bounded list of hot keys reaches the
+    driver.
+    """
+    keys = df.select(key)
+    total = keys.count()
     if total == 0:
         return []
-    limit = int(1 / fraction) + 1
     rows = (
-        df.filter(F.col(key).isNotNull())
+        keys.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > F.lit(fraction * total))
         .orderBy(F.desc("n"))
-        .limit(limit)
+        .limit(int(1 / fraction) + 1)
         .collect()
     )
     return [r[key] for r in rows]
@@ -41,33 +52,26 @@ def left_join(
     right: DataFrame,
     left_key: str,
     right_key: str,
+    hot: list | None = None,
     fraction: float = 0.01,
+    salts: int | None = None,
     drop_right_key: bool = True,
 ) -> DataFrame:
-    """Left equi-join of a fact table to a dimension keyed by ``right_key``
-    (at most one right row per key), with NULL and hot keys split off."""
-    hot = hot_keys(left, left_key, fraction)
-    right_cols = [c for c in right.columns if not (drop_right_key and c == right_key)]
-    cond_key = F.col(left_key)
-    null_part = left.filter(cond_key.isNull())
-    null_part = null_part.select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols],
+    """Left equi-join of a fact table to a dimension keyed by ``right_key``,
+    with hot and NULL keys salted. ``hot`` may be given (for example computed
+    from a cheaper source table); otherwise it is measured on ``left``."""
+    hot = hot_keys(left, left_key, fraction) if hot is None else list(hot)
+    n = salts or min(64, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lk = F.col(left_key)
+    spread_row = lk.isNull() | (lk.isin(*hot) if hot else F.lit(False))
+    salted_left = left.withColumn(
+        "__salt", F.when(spread_row, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(n))).otherwise(F.lit(0))
     )
-    renamed = right.withColumnRenamed(right_key, "__rkey")
-    pick = [F.col(c) for c in left.columns] + [F.col(c) for c in right_cols]
-    if hot:
-        hot_left = left.filter(cond_key.isin(*hot))
-        hot_right = renamed.filter(F.col("__rkey").isin(*hot))
-        hot_part = hot_left.join(F.broadcast(hot_right), cond_key == F.col("__rkey"), "left").select(*pick)
-        cold_left = left.filter(cond_key.isNotNull() & ~cond_key.isin(*hot))
-        cold_right = renamed.filter(~F.col("__rkey").isin(*hot))
-    else:
-        hot_part = None
-        cold_left = left.filter(cond_key.isNotNull())
-        cold_right = renamed
-    cold_part = cold_left.join(cold_right, cond_key == F.col("__rkey"), "left").select(*pick)
-    out = cold_part.unionByName(null_part)
-    if hot_part is not None:
-        out = out.unionByName(hot_part)
-    return out
+    rk = F.col(right_key)
+    replicas = F.when(rk.isin(*hot), F.sequence(F.lit(0), F.lit(n - 1))) if hot else None
+    salts_col = replicas.otherwise(F.array(F.lit(0))) if replicas is not None else F.array(F.lit(0))
+    salted_right = right.withColumn("__rsalt", F.explode(salts_col)).withColumnRenamed(right_key, "__rkey")
+    cond = (lk == F.col("__rkey")) & (F.col("__salt") == F.col("__rsalt"))
+    right_cols = [c for c in right.columns if not (drop_right_key and c == right_key)]
+    pick = [F.col(c) for c in left.columns] + [F.col("__rkey" if c == right_key else c).alias(c) for c in right_cols]
+    return salted_left.join(salted_right, cond, "left").select(*pick)

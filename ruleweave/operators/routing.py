@@ -80,7 +80,10 @@ def route_test(route: str, cfg: RouteConfig = DEFAULT_ROUTES) -> Column:
 
 
 def select_route(df: DataFrame, route: str, cfg: RouteConfig = DEFAULT_ROUTES) -> DataFrame:
-    return df.filter(route_test(route, cfg))
+    """Rows of one route. A filter drops rows whose test is NULL, so the plain
+    three-valued test is used and its terms reach the scan as pushed filters."""
+    test = {OVERDUE: overdue_test, TRICKLE: trickle_test, HOLD: hold_test}[route](cfg)
+    return df.filter(test)
 
 
 def route_label(cfg: RouteConfig = DEFAULT_ROUTES) -> Column:

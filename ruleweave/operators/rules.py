@@ -147,4 +147,6 @@ def filter_where(df: DataFrame, conditions: list, source_columns: Iterable[str]
             preds.append(predicate(cond, cl.values, types[cond.field]))
     if not preds:
         return df
-    return df.filter(F.expr(f"coalesce({' AND '.join(preds)}, false)"))
+    # A filter drops NULL results, so the plain conjunction is used; its terms
+    # can then be pushed into the scan.
+    return df.filter(F.expr(" AND ".join(preds)))

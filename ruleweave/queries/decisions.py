@@ -20,6 +20,7 @@ from ruleweave.jobs.decisions import (
 from ruleweave.operators import reports
 from ruleweave.operators.collection import upsert_by_key
 from ruleweave.operators.combine import combine
+from ruleweave.operators.joins import hot_keys
 from ruleweave.operators.prepare import DECISION_COLUMNS, clear_decisions, prepare
 from ruleweave.operators.routing import HOLD, OVERDUE, TRICKLE, select_route
 from ruleweave.operators.rules import apply_rules
@@ -94,7 +95,10 @@ def _segmented(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dispatch_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.dispatch_messages(_segmented(spark, base_dir), table(spark, base_dir, "debtors"))
+    # Hot debtors are measured on the stored collection's key column, which is
+    # cheap to scan, rather than on the segmented rows.
+    hot = hot_keys(contracts(spark, base_dir), "cc_contrato")
+    return runs.dispatch_messages(_segmented(spark, base_dir), table(spark, base_dir, "debtors"), hot=hot)
 
 
 def dispatch_treatment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
