@@ -138,18 +138,17 @@ def replay_days(
     """Replay the daily cycle: per file day, merge that day's closing lines,
     then run the daily job on the previous day's output.
 
-    The state after each day is written under ``state_dir/day=<date>`` with a
-    completion marker, which cuts lineage day by day; a restart resumes after
-    the last completed day.
+    The state after each day is written under ``state_dir/day=<date>``, which
+    cuts lineage day by day; a day counts as done once its write committed, so
+    a restart resumes after the last completed day.
     """
     days = [r[0] for r in lines.select("fecha_archivo").distinct().orderBy("fecha_archivo").collect()]
     rules_cache: dict[str, dict[str, RuleSet]] = {}
     state = prepare(contracts)
-    done = _completed_days(spark, state_dir)
     last = None
     for day in days:
         path = os.path.join(state_dir, f"day={day.isoformat()}")
-        if day.isoformat() in done:
+        if _committed(spark, path):
             last = path
             continue
         if last is not None:
@@ -160,17 +159,13 @@ def replay_days(
         merged = merge_closings(state, lines.filter(F.col("fecha_archivo") == F.lit(day)))
         decided = assign_daily_detailed(prepare(merged), rules_cache[version], cfg).df
         write(decided, path, "parquet", "overwrite")
-        _mark_done(spark, state_dir, day.isoformat())
         last = path
     return spark.read.parquet(last) if last is not None else state
 
 
-def _completed_days(spark: SparkSession, state_dir: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.text(os.path.join(state_dir, "_done")).collect()}
-    except Exception:
-        return set()
-
-
-def _mark_done(spark: SparkSession, state_dir: str, day: str) -> None:
-    spark.createDataFrame([(day,)], "value string").write.mode("append").text(os.path.join(state_dir, "_done"))
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` completed: the job commit leaves a
+    ``_SUCCESS`` marker, which a failed or interrupted write never does."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
