@@ -36,10 +36,11 @@ def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None
     every whole-stage-codegen unit within the JVM's method size limit."""
     first = {name: f"CAST({ident(name)} AS {t.simpleString()})" for name, t in plan.casts.items()}
     first.update({name: f"CAST(NULL AS {t.simpleString()})" for name, t in plan.added})
+    first.update({name: f"coalesce({guard}, false)" for name, guard in plan.guards.items()})
     if first:
         df = _project(df, first, drop=())
-    previous: set[str] = set()
-    for stage in plan.stages:
+    previous: set[str] = set(plan.guards) if not plan.stages else set()
+    for k, stage in enumerate(plan.stages):
         flags = {cid: f"__c_{cid}" for cid in stage.conditions}
         conds = {flags[cid]: f"coalesce({cond}, false)" for cid, cond in stage.conditions.items()}
         df = _project(df, conds, drop=previous)
@@ -62,7 +63,7 @@ def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None
             df = df.observe(obs, *metrics)
         else:
             df = df.observe(f"rules_{uuid.uuid4().hex}", *metrics)
-        previous = set(flags.values())
+        previous = set(flags.values()) | (set(plan.guards) if k == len(plan.stages) - 1 else set())
     if previous:
         df = _project(df, {}, drop=previous)
     return df

@@ -84,6 +84,7 @@ class RulePlan:
     stages: list[Stage]
     output_types: dict[str, T.DataType]
     reports: list[RuleReport]
+    guards: dict[str, str] = field(default_factory=dict)
 
 
 def predicate(cond: Condition, values: tuple, col_type: T.DataType, column: str | None = None) -> str:
@@ -202,9 +203,12 @@ def compile_rules(
         added.append((name, dtype))
         types[name] = dtype
 
+    # Each guard is evaluated once per row into a flag the rules refer to.
+    guards = {f"__g_{s}": seg.guard for s, seg in enumerate(segments) if seg.guard is not None}
     per_segment: list[list[Stage]] = []
     reports: list[RuleReport] = []
     for s, seg in enumerate(segments):
+        guard_ref = L.ident(f"__g_{s}") if seg.guard is not None else None
         working = set(df_cols)
         stages: list[Stage] = [Stage()]
         written: set[str] = set()
@@ -242,7 +246,7 @@ def compile_rules(
                     ensure(out.field, output_types[out.field])
                 if cond_id is None:
                     cond_id = f"{s}_{rule.position}_{o}"
-                    current = _rule_condition(kept, types, assigned, output_types, seg.guard)
+                    current = _rule_condition(kept, types, assigned, output_types, guard_ref)
                     stage.conditions[cond_id] = current
                 elif rule.outputs[o - 1].field in reads:
                     cond_id = f"{s}_{rule.position}_{o}"
@@ -257,7 +261,7 @@ def compile_rules(
                     assigned[out.field] = _first(out.value)
             if not rule.outputs and hit_name:
                 cond_id = f"{s}_{rule.position}_0"
-                stage.conditions[cond_id] = _rule_condition(kept, types, assigned, output_types, seg.guard)
+                stage.conditions[cond_id] = _rule_condition(kept, types, assigned, output_types, guard_ref)
                 stage.hits.append((hit_name, cond_id))
         per_segment.append([st for st in stages if st.assignments or st.hits])
     # Guards select disjoint rows, so the k-th stages of all segments can run
@@ -272,4 +276,4 @@ def compile_rules(
                 merged.assignments.extend(seg_stages[k].assignments)
                 merged.hits.extend(seg_stages[k].hits)
         stages.append(merged)
-    return RulePlan(casts, added, stages, output_types, reports)
+    return RulePlan(casts, added, stages, output_types, reports, guards)
