@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from ruleweave.operators.routing import (
 )
 from ruleweave.queries.common import contracts
 from ruleweave.queries.decisions import portfolio_frame
+from ruleweave.session import run_dir
+from ruleweave.sources.sinks import write
 
 
 def parse_disbursement_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,9 +97,12 @@ def filter_treatment(spark: SparkSession, base_dir: str, treatment: str = "COA+P
 
 
 def quarantine_bad_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents that would vanish (no route) or lose their date (bad text)."""
+    """Documents that would vanish (no route) or lose their date (bad text),
+    written to a side output; the rest is what the daily run continues on."""
     _, bad = split_quarantine(contracts(spark, base_dir))
-    return bad.select("_id", "contrato_id", "reason")
+    path = os.path.join(run_dir(spark, "quarantine"), "quarantined")
+    write(bad, path, "parquet", "overwrite")
+    return spark.read.parquet(path).select("_id", "contrato_id", "reason")
 
 
 def dedupe_contract_documents(spark: SparkSession, base_dir: str) -> DataFrame:

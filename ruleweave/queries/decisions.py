@@ -84,9 +84,11 @@ def daily_assignment_by_version(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def segment_treatments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Treatment per contract from the segmentation rule file."""
-    rs = rules(spark, base_dir, SEGMENT_VERSION, "segment")
-    return segment(prepared_contracts(spark, base_dir), rs).select("_id", "contrato_id", "cc_contrato", "tratamiento")
+    """Treatment per contract from the segmentation rule file, written back
+    to the collection (a new version of it) and returned as read back."""
+    path = os.path.join(run_dir(spark, "segment_treatments"), "collection")
+    write(_segmented(spark, base_dir), path, "parquet", "overwrite")
+    return spark.read.parquet(path).select("_id", "contrato_id", "cc_contrato", "tratamiento")
 
 
 def _segmented(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,9 +250,12 @@ def rule_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_decisions_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored collection with each routed document replaced by today's
-    decision, keyed by document id; unrouted documents stay as prepared."""
+    decision, keyed by document id; unrouted documents stay as prepared. The
+    merged collection is written once and returned as read back."""
     target = prepared_contracts(spark, base_dir)
-    return upsert_by_key(target, daily_frame(spark, base_dir), "_id")
+    path = os.path.join(run_dir(spark, "upsert_decisions"), "collection")
+    write(upsert_by_key(target, daily_frame(spark, base_dir), "_id"), path, "parquet", "overwrite")
+    return spark.read.parquet(path)
 
 
 def replay_version(day: dt.date) -> str:
