@@ -275,3 +275,15 @@ def daily_replay(spark: SparkSession, base_dir: str) -> DataFrame:
         state_dir,
         replay_version,
     )
+
+
+def decision_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents of today's daily run counted by (stored rule, new rule): how
+    the strategy assignment moved since the last run. NULL is a value of its
+    own on either side. One pass: the stored rule rides along the row."""
+    prepared = prepared_contracts(spark, base_dir).withColumn("regla_before", F.col("regla"))
+    decided = assign_daily(prepared, _daily_routes(spark, base_dir))
+    return (
+        decided.groupBy("regla_before", F.col("regla").alias("regla_after"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )

@@ -72,3 +72,14 @@ def test_decision_changes_equal_join_with_stored(spark, small_dir):
     after = D.daily_frame(spark, small_dir).select("_id", "regla", "Canal")
     j = after.join(stored, "_id").filter(~F.col("regla").eqNullSafe(F.col("rb")) | ~F.col("Canal").eqNullSafe(F.col("cb")))
     assert _bag(got, ["_id"]) == _bag(j, ["_id"])
+
+
+def test_decision_flow_matrix_sums_to_daily_rows(spark, small_dir):
+    flows = D.decision_flow_matrix(spark, small_dir)
+    total = flows.agg(F.sum("n")).first()[0]
+    assert total == D.daily_frame(spark, small_dir).count()
+    changed = flows.filter(~F.col("regla_before").eqNullSafe(F.col("regla_after"))).agg(F.sum("n")).first()[0] or 0
+    regla_changed = D.decision_changes_vs_previous(spark, small_dir).filter(
+        ~F.col("regla_before").eqNullSafe(F.col("regla_after"))
+    ).count()
+    assert changed == regla_changed
