@@ -41,21 +41,17 @@ def to_date_column(column: Column, dtype: T.DataType, pattern: str = "yyyy-MM-dd
     return F.lit(None).cast(T.DateType())
 
 
-_ZONED = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
-
-
 def iso_instant(column: Column) -> Column:
     """The UTC instant named by ISO-8601 text.
 
-    A date-time with ``Z`` or an offset gives that instant; a date-time without
-    a zone and a bare ``yyyy-MM-dd`` are read as UTC; anything else is NULL.
-    The result does not depend on the session time zone.
+    A date-time with ``Z`` or an offset gives that instant and a bare
+    ``yyyy-MM-dd`` gives midnight UTC; anything else (a date-time without a
+    zone included) is NULL. The result does not depend on the session time
+    zone.
     """
-    text = F.trim(column)
-    bare_date = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    date_time = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?")
-    zoned = F.when(text.rlike(_ZONED), text).otherwise(F.concat(text, F.lit("Z")))
+    bare_date = column.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    zoned = column.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$")
     return (
-        F.when(bare_date, F.concat(text, F.lit("T00:00:00Z")).try_cast(T.TimestampType()))
-        .when(date_time, zoned.try_cast(T.TimestampType()))
+        F.when(bare_date, F.concat(column, F.lit("T00:00:00Z")).try_cast(T.TimestampType()))
+        .when(zoned, column.try_cast(T.TimestampType()))
     )

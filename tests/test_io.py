@@ -48,6 +48,8 @@ def test_extended_json_unwraps_ids_and_dates(spark):
         {"_id": {"$oid": "c" * 24}, "id_contrato": 3, "df_nacimiento": {"$date": "1980-05-03"}},
         {"_id": {"$oid": "d" * 24}, "id_contrato": 4, "df_nacimiento": {"$date": "not a date"}},
         {"_id": {"$oid": "e" * 24}, "id_contrato": 5, "df_nacimiento": None},
+        {"_id": {"$oid": "f" * 24}, "id_contrato": 6, "df_nacimiento": {"$date": "1980-05-03T10:00:00"}},
+        {"_id": {"$oid": "0" * 24}, "id_contrato": 7, "df_nacimiento": {"$date": None}},
     ]
     with open(os.path.join(folder, "dump.json"), "w") as fh:
         json.dump(docs, fh)
@@ -57,6 +59,7 @@ def test_extended_json_unwraps_ids_and_dates(spark):
     assert got[2]["df_nacimiento"] == dt.datetime(1980, 5, 3, 8, 0)
     assert got[3]["df_nacimiento"] == dt.datetime(1980, 5, 3, 0, 0)
     assert got[4]["df_nacimiento"] is None and got[5]["df_nacimiento"] is None
+    assert got[6]["df_nacimiento"] is None and got[7]["df_nacimiento"] is None
 
 
 def test_overwrite_leaves_no_old_rows(spark):
