@@ -167,7 +167,8 @@ def compare_versions(
         {c: F.when(cleared, F.lit(None).cast(types[c])).otherwise(F.col(c)) for c in DECISION_COLUMNS if c in types}
     )
     base_columns = list(df.columns)
-    stash = {c: f"__orig_{c}" for c in base_columns if c != ROUTE_COLUMN}
+    written = {o.field for rs in first.values() if rs is not None for rule in rs.rules for o in rule.outputs}
+    stash = {c: f"__orig_{c}" for c in base_columns if c != ROUTE_COLUMN and c in written}
     df = df.withColumns({s: F.col(c) for c, s in stash.items()})
     reserved = [ROUTE_COLUMN, *stash.values()]
 
