@@ -95,7 +95,7 @@ def cond_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return _where(spark, base_dir, conds, ["_id", "dias_vencidos_inicial", "producto", "fecha_disposicion"])
 
 
-# Reference answers in plain SQL (DuckDB dialect) over the raw tables, written
+# Expected answers in plain SQL (DuckDB dialect) over the raw tables, written
 # independently of the rule engine; tests compare each query with its answer.
 PREPARED_DATE_SQL = (
     "CASE WHEN regexp_full_match(fecha_disposicion, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "

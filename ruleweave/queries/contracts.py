@@ -121,7 +121,7 @@ def distinct_debtors_by_treatment(spark: SparkSession, base_dir: str) -> DataFra
     return reports.distinct_debtors(contracts(spark, base_dir))
 
 
-# Reference answers in plain SQL (DuckDB dialect) over the raw tables.
+# Expected answers in plain SQL (DuckDB dialect) over the raw tables.
 _PINNED = "('C033', 'F037', 'F021', 'C034', 'F032', 'C035')"
 _OVERDUE = (
     f"coalesce(((dias_vencidos_inicial > 0 AND dias_vencidos_inicial <= 269) OR Sub_estrategia IN {_PINNED}) "
