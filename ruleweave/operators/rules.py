@@ -144,8 +144,13 @@ def filter_where(df: DataFrame, conditions: list, source_columns: Iterable[str]
     preds = []
     for cond in rs.rules[0].conditions:
         cl = classify(cond, src)
-        if cl.status == OK and cond.field in types:
+        if cl.status != OK:
+            continue
+        if cond.field in types:
             preds.append(predicate(cond, cl.values, types[cond.field]))
+        else:
+            # A source column the table no longer has is tested as NULL.
+            preds.append(predicate(cond, cl.values, T.StringType(), "CAST(NULL AS STRING)"))
     if not preds:
         return df
     # A filter drops NULL results, so the plain conjunction is used; its terms

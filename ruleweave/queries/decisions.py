@@ -40,7 +40,7 @@ from ruleweave.queries.common import (
 )
 from ruleweave.session import run_dir, table_path
 from ruleweave.sources.documents import PORTFOLIO_SCHEMA, read
-from ruleweave.sources.rules import load_rule_sets, valid_versions, validate_rule_documents
+from ruleweave.sources.rules import load_valid_rule_sets, valid_versions
 from ruleweave.sources.sinks import append_all, read_merged, read_published, write
 
 
@@ -177,10 +177,7 @@ def portfolio_initial_assignment(spark: SparkSession, base_dir: str) -> DataFram
 
 def large_rule_set(spark: SparkSession, base_dir: str) -> RuleSet:
     """Every valid non-segmentation rule file, concatenated by publication."""
-    docs = rule_documents(spark, base_dir)
-    invalid = [r[0] for r in validate_rule_documents(docs, PREPARED_COLUMNS).select("file_name").distinct().collect()]
-    segment_files = [r[0] for r in docs.filter(F.col("branch") == "segment").select("file_name").collect()]
-    sets = load_rule_sets(docs, "published_at", exclude=invalid + segment_files)
+    sets = load_valid_rule_sets(rule_documents(spark, base_dir), PREPARED_COLUMNS, exclude_branches=["segment"])
     combined = sets[0]
     for rs in sets[1:]:
         combined = combined.concat(rs, "all_rules")

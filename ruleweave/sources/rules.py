@@ -173,16 +173,41 @@ def strict_check_documents(documents: DataFrame, source_columns: Iterable[str])
 
 
 def valid_versions(documents: DataFrame, columns: Iterable[str], branches=("overdue", "trickle")) -> list[str]:
-    """Versions whose files for every listed branch exist and pass validation."""
-    bad = {r["file_name"] for r in validate_rule_documents(documents, columns).select("file_name").distinct().collect()}
-    rows = documents.filter(F.col("branch").isin(*branches)).select("file_name", "version", "branch").collect()
+    """Versions whose files for every listed branch exist and pass validation.
+
+    A job is about to load these files onto the driver anyway, so they are
+    checked there; ``validate_rule_documents`` is the tabular report."""
+    known = list(columns)
+    rows = documents.filter(F.col("branch").isin(*branches)).select("file_name", "version", "branch", "body").collect()
     per_version: dict[str, set] = {}
     for r in rows:
-        if r["file_name"] not in bad:
+        if is_valid(r["body"], r["file_name"], known):
             per_version.setdefault(r["version"], set()).add(r["branch"])
     return sorted(v for v, bs in per_version.items() if set(branches) <= bs)
 
 
+def is_valid(body: str, name: str, columns: Iterable[str]) -> bool:
+    """Whether a rule document parses and has no fatal problem."""
+    try:
+        rs = RuleSet.from_json(body, name)
+    except (TypeError, ValueError):
+        return False
+    return not fatal_problems(rs, columns)
+
+
+def load_valid_rule_sets(
+    documents: DataFrame, columns: Iterable[str], order_by: str = "published_at", exclude_branches: Iterable[str] = ()
+) -> list[RuleSet]:
+    """Every valid rule file outside the excluded branches, in ``order_by``
+    order; invalid files are left out."""
+    known = list(columns)
+    rows = documents
+    if exclude_branches:
+        rows = rows.filter(~F.col("branch").isin(*list(exclude_branches)))
+    rows = rows.select("file_name", "body", order_by).orderBy(order_by, "file_name").collect()
+    return [RuleSet.from_json(r["body"], r["file_name"]) for r in rows if is_valid(r["body"], r["file_name"], known)]
+
+
 __all__ = [
     "MISSING",
     "read_rule_documents",
@@ -192,4 +217,6 @@ __all__ = [
     "validate_rule_documents",
     "strict_check_documents",
     "valid_versions",
+    "is_valid",
+    "load_valid_rule_sets",
 ]

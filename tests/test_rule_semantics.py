@@ -219,3 +219,14 @@ def test_retest_keeps_original_condition(spark):
     rules = [hit("x", "in", [["F003", "F020"]], out=[{"field": "x", "value": "F003"}, {"field": "y", "value": "hit"}])]
     _, rows = run(spark, ["C030", "F020"], rules, schema)
     assert [(r["x"], r["y"]) for r in rows] == [("C030", "old"), ("F003", "hit")]
+
+
+def test_filter_tests_missing_source_column_as_null(spark):
+    from ruleweave.operators.rules import filter_where
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, y string")
+    cond_in = [{"field": "Canal", "operation": "in", "values": ["x"]}]
+    cond_not_in = [{"field": "Canal", "operation": "not in", "values": ["x"]}]
+    assert filter_where(df, cond_in, ["id", "y", "Canal"]).count() == 0
+    assert filter_where(df, cond_not_in, ["id", "y", "Canal"]).count() == 2
+    assert filter_where(df, cond_in, ["id", "y"]).count() == 2
