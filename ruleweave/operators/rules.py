@@ -28,22 +28,22 @@ def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
     return [r if isinstance(r, Segment) else Segment(r, None, r.name) for r in rules]
 
 
-def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None) -> DataFrame:
-    """Run a compiled plan: one projection for casts and new columns, then per
-    stage a projection of condition flags and one of ``CASE`` expressions over
-    them. After each stage a metrics node counts its rows (and, when
-    ``observations`` is given, how many rows each rule matched); it also keeps
-    every whole-stage-codegen unit within the JVM's method size limit."""
+def _program(plan: RulePlan) -> list:
+    """The plan as a list of steps with parsed expressions, built once per
+    plan: a job that runs the same rules again skips parsing."""
+    if getattr(plan, "program", None) is not None:
+        return plan.program
+    steps: list = []
     first = {name: f"CAST({ident(name)} AS {t.simpleString()})" for name, t in plan.casts.items()}
     first.update({name: f"CAST(NULL AS {t.simpleString()})" for name, t in plan.added})
     first.update({name: f"coalesce({guard}, false)" for name, guard in plan.guards.items()})
     if first:
-        df = _project(df, first, drop=())
+        steps.append(("project", _parsed(first), set()))
     previous: set[str] = set(plan.guards) if not plan.stages else set()
     for k, stage in enumerate(plan.stages):
         flags = {cid: f"__c_{cid}" for cid in stage.conditions}
         conds = {flags[cid]: f"coalesce({cond}, false)" for cid, cond in stage.conditions.items()}
-        df = _project(df, conds, drop=previous)
+        steps.append(("project", _parsed(conds), previous))
         per_column: dict[str, list] = {}
         for a in stage.assignments:
             per_column.setdefault(a.field, []).append(a)
@@ -54,31 +54,61 @@ def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None
                 f"WHEN {ident(flags[a.condition_id])} THEN {typed_lit(a.value, t)}" for a in reversed(assignments)
             )
             values[name] = f"CASE {branches} ELSE {ident(name)} END"
-        df = _project(df, values, drop=())
+        steps.append(("project", _parsed(values), set()))
+        steps.append(("observe", [(hit, flags[cid]) for hit, cid in stage.hits]))
+        previous = set(flags.values()) | (set(plan.guards) if k == len(plan.stages) - 1 else set())
+    if previous:
+        steps.append(("project", {}, previous))
+    plan.program = steps
+    return steps
+
+
+def _parsed(exprs: dict[str, str]) -> dict:
+    return {name: F.expr(text).alias(name) for name, text in exprs.items()}
+
+
+def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None) -> DataFrame:
+    """Run a compiled plan: one projection for casts and new columns, then per
+    stage a projection of condition flags and one of ``CASE`` expressions over
+    them. After each stage a metrics node counts its rows (and, when
+    ``observations`` is given, how many rows each rule matched); it also keeps
+    every whole-stage-codegen unit within the JVM's method size limit."""
+    for step in _program(plan):
+        if step[0] == "project":
+            df = _project(df, step[1], step[2])
+            continue
         metrics = [F.count(F.lit(1)).alias("rows")]
         if observations is not None:
-            metrics += [F.count_if(F.col(flags[cid])).alias(hit) for hit, cid in stage.hits]
+            metrics += [F.count_if(F.col(flag)).alias(hit) for hit, flag in step[1]]
             obs = Observation(f"rules_{uuid.uuid4().hex}")
             observations.append(obs)
             df = df.observe(obs, *metrics)
         else:
             df = df.observe(f"rules_{uuid.uuid4().hex}", *metrics)
-        previous = set(flags.values()) | (set(plan.guards) if k == len(plan.stages) - 1 else set())
-    if previous:
-        df = _project(df, {}, drop=previous)
     return df
 
 
-def _project(df: DataFrame, exprs: dict[str, str], drop) -> DataFrame:
-    """One projection: replace or append the given expressions, keep every
-    other column in place, drop the named scratch columns."""
+def _project(df: DataFrame, exprs: dict, drop) -> DataFrame:
+    """One projection: replace or append the given (parsed) expressions, keep
+    every other column in place, drop the named scratch columns."""
     out = []
     for c in df.columns:
         if c in drop:
             continue
-        out.append(f"{exprs[c]} AS {ident(c)}" if c in exprs else ident(c))
-    out += [f"{e} AS {ident(n)}" for n, e in exprs.items() if n not in df.columns]
-    return df.selectExpr(*out)
+        out.append(exprs[c] if c in exprs else _ref(c))
+    out += [e for n, e in exprs.items() if n not in df.columns]
+    return df.select(*out)
+
+
+_REFS: dict = {}
+
+
+def _ref(name: str):
+    """A column reference, built once per name."""
+    ref = _REFS.get(name)
+    if ref is None:
+        ref = _REFS[name] = F.col(ident(name))
+    return ref
 
 
 class AppliedRules:
@@ -106,6 +136,22 @@ class AppliedRules:
         return counts
 
 
+_PLANS: dict = {}
+
+
+def _plan_key(schema: T.StructType, segments: list[Segment], source_columns, strict: bool, hits: bool, reserved) -> tuple:
+    if source_columns is None:
+        source = None
+    elif isinstance(source_columns, T.StructType):
+        source = source_columns.json()
+    elif isinstance(source_columns, Mapping):
+        source = tuple(sorted((k, str(v)) for k, v in source_columns.items()))
+    else:
+        source = tuple(source_columns)
+    segs = tuple((id(seg.rules), seg.guard, seg.key) for seg in segments)
+    return schema.json(), segs, source, strict, hits, tuple(reserved)
+
+
 def apply_rules_detailed(
     df: DataFrame,
     rules: RuleSet | Segment | list,
@@ -114,7 +160,19 @@ def apply_rules_detailed(
     hits: bool = False,
     reserved: Iterable[str] = (),
 ) -> AppliedRules:
-    plan = compile_rules(df.schema, _segments(rules), source_columns, strict, hits, reserved)
+    """Apply rule sets; the compiled plan is kept for the same rule sets,
+    input schema and options, so repeated runs (a replay) compile once."""
+    segments = _segments(rules)
+    reserved = tuple(reserved)
+    key = _plan_key(df.schema, segments, source_columns, strict, hits, reserved)
+    cached = _PLANS.get(key)
+    if cached is not None and all(a is b.rules for a, b in zip(cached[1], segments)):
+        plan = cached[0]
+    else:
+        plan = compile_rules(df.schema, segments, source_columns, strict, hits, reserved)
+        if len(_PLANS) >= 32:
+            _PLANS.pop(next(iter(_PLANS)))
+        _PLANS[key] = (plan, [seg.rules for seg in segments])
     observations: list | None = [] if hits else None
     return AppliedRules(execute_plan(df, plan, observations), plan, observations)
 

@@ -85,6 +85,7 @@ class RulePlan:
     output_types: dict[str, T.DataType]
     reports: list[RuleReport]
     guards: dict[str, str] = field(default_factory=dict)
+    program: list | None = None
 
 
 def predicate(cond: Condition, values: tuple, col_type: T.DataType, column: str | None = None) -> str:
