@@ -145,3 +145,42 @@ def test_stream_restart_emits_nothing_twice(spark):
     run()
     got = sorted((r["_id"], r["regla"]) for r in spark.read.parquet(out).collect())
     assert got == [("a", "R1"), ("b", None), ("c", "R1")]
+
+
+def test_closing_stream_keeps_newest_closing_across_restarts(spark):
+    from ruleweave.sources.documents import TRICKLE_SCHEMA
+    from ruleweave.streaming.decisions import current_collection, read_stream, run_closing_stream
+
+    base = fresh()
+    incoming, state, ckpt = (os.path.join(base, n) for n in ("in", "state", "ckpt"))
+    docs = spark.createDataFrame(
+        [("d1", 7, 1.0, "A", "R", "X"), ("d2", 8, 2.0, "A", "R", "Y")],
+        "_id string, contrato_id long, dias_vencidos_inicial double, status string, segmentacion string, "
+        "Sub_estrategia string",
+    )
+
+    # Made-up closing lines: file f2 arrives later but describes an older closing.
+    def lines(rows):
+        df = spark.createDataFrame(rows, "archivo string, linea long, fecha_archivo string, contrato_id string, "
+                                         "dias_vencidos_inicial double, status string, segmentacion string, "
+                                         "Sub_estrategia string, fecha_cierre string")
+        return df.withColumn("fecha_archivo", F.to_date("fecha_archivo")).withColumn("fecha_cierre", F.to_date("fecha_cierre"))
+
+    def run():
+        for q in run_closing_stream(read_stream(spark, os.path.join(incoming, "*"), TRICKLE_SCHEMA), docs, state, ckpt):
+            q.awaitTermination()
+
+    lines([("f1", 2, "2024-10-02", "007", 10.0, "A", "R", "C033", "2024-10-01"),
+           ("f1", 3, "2024-10-02", "N/D", 1.0, "A", "R", None, "2024-10-01")]).select(
+        *TRICKLE_SCHEMA.fieldNames()).write.parquet(os.path.join(incoming, "f1"))
+    run()
+    lines([("f2", 2, "2024-10-09", "7", 99.0, "P", "R", None, "2024-09-20"),
+           ("f1", 2, "2024-10-02", "007", 10.0, "A", "R", "C033", "2024-10-01")]).select(
+        *TRICKLE_SCHEMA.fieldNames()).write.parquet(os.path.join(incoming, "f2"))
+    run()
+    run()
+    got = {r["_id"]: (r["dias_vencidos_inicial"], r["status"], r["Sub_estrategia"])
+           for r in current_collection(spark, docs, state).collect()}
+    assert got == {"d1": (10.0, "A", "C033"), "d2": (2.0, "A", "Y")}
+    reasons = [r["reason"] for r in spark.read.parquet(os.path.join(state, "rejects")).collect()]
+    assert reasons == ["bad_id"]
