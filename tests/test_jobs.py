@@ -83,3 +83,25 @@ def test_decision_flow_matrix_sums_to_daily_rows(spark, small_dir):
         ~F.col("regla_before").eqNullSafe(F.col("regla_after"))
     ).count()
     assert changed == regla_changed
+
+
+def test_daily_run_refuses_before_writing(spark, small_dir):
+    import os
+    import tempfile
+
+    import pytest
+
+    from ruleweave.jobs.runs import run_daily
+    from ruleweave.plans.validation import RuleSetError
+    from ruleweave.sources.rules import load_rule_set
+
+    docs = rule_documents(spark, small_dir)
+    draft = load_rule_set(docs, version="2024-12", branch="overdue")
+    good = daily_rules(docs, "2024-11")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "decisions")
+    with pytest.raises(RuleSetError):
+        run_daily(contracts(spark, small_dir), {"overdue": draft, "trickle": good["trickle"]}, out)
+    assert not os.path.exists(out)
+    source = os.path.join(small_dir, "loan_contracts.parquet")
+    with pytest.raises(ValueError):
+        run_daily(contracts(spark, small_dir), good, source, input_path=source)
