@@ -28,6 +28,10 @@ def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
     return [r if isinstance(r, Segment) else Segment(r, None, r.name) for r in rules]
 
 
+# Condition flags per whole-stage-codegen unit (None: one unit per stage).
+FLAGS_PER_UNIT: int | None = None
+
+
 def _program(plan: RulePlan) -> list:
     """The plan as a list of steps with parsed expressions, built once per
     plan: a job that runs the same rules again skips parsing."""
@@ -42,8 +46,12 @@ def _program(plan: RulePlan) -> list:
     previous: set[str] = set(plan.guards) if not plan.stages else set()
     for k, stage in enumerate(plan.stages):
         flags = {cid: f"__c_{cid}" for cid in stage.conditions}
-        conds = {flags[cid]: f"coalesce({cond}, false)" for cid, cond in stage.conditions.items()}
-        steps.append(("project", _parsed(conds), previous))
+        items = [(flags[cid], f"coalesce({cond}, false)") for cid, cond in stage.conditions.items()]
+        size = FLAGS_PER_UNIT or max(len(items), 1)
+        for start in range(0, max(len(items), 1), size):
+            steps.append(("project", _parsed(dict(items[start : start + size])), previous if start == 0 else set()))
+            if start + size < len(items):
+                steps.append(("observe", []))
         per_column: dict[str, list] = {}
         for a in stage.assignments:
             per_column.setdefault(a.field, []).append(a)
