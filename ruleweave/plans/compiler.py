@@ -29,7 +29,7 @@ from typing import Any
 from pyspark.sql import types as T
 
 from ruleweave.functions import literals as L
-from ruleweave.plans.ruleset import COMPARISON_OPS, MEMBERSHIP_OPS, RANGE_OPS, Condition, RuleSet
+from ruleweave.plans.ruleset import COMPARISON_OPS, RANGE_OPS, Condition, RuleSet
 from ruleweave.plans.validation import (
     OK,
     RuleSetError,

@@ -21,7 +21,7 @@ from ruleweave.operators import reports
 from ruleweave.operators.collection import upsert_by_key
 from ruleweave.operators.combine import combine
 from ruleweave.operators.joins import hot_keys
-from ruleweave.operators.prepare import DECISION_COLUMNS, clear_decisions, prepare
+from ruleweave.operators.prepare import DECISION_COLUMNS, clear_decisions
 from ruleweave.operators.routing import HOLD, OVERDUE, TRICKLE, select_route
 from ruleweave.operators.rules import apply_rules
 from ruleweave.plans.ruleset import RuleSet
