@@ -111,11 +111,19 @@ def _project(df: DataFrame, exprs: dict, drop) -> DataFrame:
 _REFS: dict = {}
 
 
+def _jvm_token() -> int:
+    """Identifies the JVM that parsed expressions belong to."""
+    from pyspark import SparkContext
+
+    return id(SparkContext._jvm)
+
+
 def _ref(name: str):
-    """A column reference, built once per name."""
-    ref = _REFS.get(name)
+    """A column reference, built once per name and JVM."""
+    key = (_jvm_token(), name)
+    ref = _REFS.get(key)
     if ref is None:
-        ref = _REFS[name] = F.col(ident(name))
+        ref = _REFS[key] = F.col(ident(name))
     return ref
 
 
@@ -157,7 +165,7 @@ def _plan_key(schema: T.StructType, segments: list[Segment], source_columns, str
     else:
         source = tuple(source_columns)
     segs = tuple((id(seg.rules), seg.guard, seg.key) for seg in segments)
-    return schema.json(), segs, source, strict, hits, tuple(reserved)
+    return _jvm_token(), schema.json(), segs, source, strict, hits, tuple(reserved)
 
 
 def apply_rules_detailed(
