@@ -172,16 +172,16 @@ def compile_rules(
         classified.append(per_rule)
 
     # One type per output column, settled across every segment.
-    assigned: dict[str, list[T.DataType]] = {}
+    value_types: dict[str, list[T.DataType]] = {}
     for s, seg in enumerate(segments):
         for r, rule in enumerate(seg.rules.rules):
             if not any(cl.status == OK for _, cl in classified[s][r]):
                 continue
             for out in rule.outputs:
-                assigned.setdefault(out.field, []).append(L.literal_type(_first(out.value)))
+                value_types.setdefault(out.field, []).append(L.literal_type(_first(out.value)))
     output_types: dict[str, T.DataType] = {}
     casts: dict[str, T.DataType] = {}
-    for name, vtypes in assigned.items():
+    for name, vtypes in value_types.items():
         base = types.get(name)
         settled = L.settle_type(([base] if base is not None else []) + vtypes)
         output_types[name] = settled
@@ -238,7 +238,7 @@ def compile_rules(
             # field it reads, later outputs see that literal in its place.
             # An output runs only if every earlier output's test held too, so
             # each new test is ANDed onto the previous one.
-            assigned: dict[str, Any] = {}
+            just_set: dict[str, Any] = {}
             cond_id = None
             current = ""
             for o, out in enumerate(rule.outputs):
@@ -247,11 +247,11 @@ def compile_rules(
                     ensure(out.field, output_types[out.field])
                 if cond_id is None:
                     cond_id = f"{s}_{rule.position}_{o}"
-                    current = _rule_condition(kept, types, assigned, output_types, guard_ref)
+                    current = _rule_condition(kept, types, just_set, output_types, guard_ref)
                     stage.conditions[cond_id] = current
                 elif rule.outputs[o - 1].field in reads:
                     cond_id = f"{s}_{rule.position}_{o}"
-                    retest = _rule_condition(kept, types, assigned, output_types, None)
+                    retest = _rule_condition(kept, types, just_set, output_types, None)
                     current = f"({current}) AND ({retest})"
                     stage.conditions[cond_id] = current
                 if hit_name and o == 0:
@@ -259,10 +259,10 @@ def compile_rules(
                 stage.assignments.append(Assignment(s, rule.position, o, out.field, _first(out.value), cond_id))
                 written.add(out.field)
                 if out.field in reads:
-                    assigned[out.field] = _first(out.value)
+                    just_set[out.field] = _first(out.value)
             if not rule.outputs and hit_name:
                 cond_id = f"{s}_{rule.position}_0"
-                stage.conditions[cond_id] = _rule_condition(kept, types, assigned, output_types, guard_ref)
+                stage.conditions[cond_id] = _rule_condition(kept, types, just_set, output_types, guard_ref)
                 stage.hits.append((hit_name, cond_id))
         per_segment.append([st for st in stages if st.assignments or st.hits])
     # Guards select disjoint rows, so the k-th stages of all segments can run
