@@ -33,11 +33,18 @@ def read_stream(
     return reader.options(**{k: str(v) for k, v in options.items()}).load(path)
 
 
-def _write_files(df: DataFrame, output: str, checkpoint: str, format: str = "parquet", partition_by=None) -> StreamingQuery:
+# Process what is available and stop; a long-running deployment passes
+# e.g. {"processingTime": "1 minute"} instead.
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _write_files(
+    df: DataFrame, output: str, checkpoint: str, format: str = "parquet", partition_by=None, trigger=None
+) -> StreamingQuery:
     writer = df.writeStream.format(format).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.trigger(availableNow=True).start(output)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start(output)
 
 
 def decide_stream(contracts: DataFrame, routes: Mapping[str, RuleSet], cfg: RouteConfig = DEFAULT_ROUTES) -> DataFrame:
@@ -46,10 +53,15 @@ def decide_stream(contracts: DataFrame, routes: Mapping[str, RuleSet], cfg: Rout
 
 
 def run_decision_stream(
-    contracts: DataFrame, routes: Mapping[str, RuleSet], output: str, checkpoint: str, cfg: RouteConfig = DEFAULT_ROUTES
+    contracts: DataFrame,
+    routes: Mapping[str, RuleSet],
+    output: str,
+    checkpoint: str,
+    cfg: RouteConfig = DEFAULT_ROUTES,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start (or resume) the decision stream into an append-only file sink."""
-    return _write_files(decide_stream(contracts, routes, cfg), output, checkpoint)
+    return _write_files(decide_stream(contracts, routes, cfg), output, checkpoint, trigger=trigger)
 
 
 def dispatch_stream(
@@ -70,13 +82,15 @@ def dispatch_stream(
     return to_messages(enriched, topic)
 
 
-def run_dispatch_stream(messages: DataFrame, output: str, checkpoint: str, format: str = "parquet", options=None) -> StreamingQuery:
+def run_dispatch_stream(
+    messages: DataFrame, output: str, checkpoint: str, format: str = "parquet", options=None, trigger: dict | None = None
+) -> StreamingQuery:
     """Publish messages; a file sink partitions them by topic, Kafka routes
     them by the ``topic`` column."""
     if format == "kafka":
         writer = messages.writeStream.format("kafka").options(**(options or {})).option("checkpointLocation", checkpoint)
-        return writer.trigger(availableNow=True).start()
-    return _write_files(messages, output, checkpoint, format, partition_by=["topic"])
+        return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+    return _write_files(messages, output, checkpoint, format, partition_by=["topic"], trigger=trigger)
 
 
 def closing_winners_stream(lines: DataFrame, fields=CLOSING_FIELDS) -> DataFrame:
@@ -90,7 +104,12 @@ def closing_winners_stream(lines: DataFrame, fields=CLOSING_FIELDS) -> DataFrame
 
 
 def run_closing_stream(
-    lines: DataFrame, contracts: DataFrame, state_dir: str, checkpoint: str, id_column: str = "contrato_id"
+    lines: DataFrame,
+    contracts: DataFrame,
+    state_dir: str,
+    checkpoint: str,
+    id_column: str = "contrato_id",
+    trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Keep per-contract winners current; each micro-batch writes the winners
     it changed under its own batch id (rewritten if the batch is replayed)
@@ -111,14 +130,14 @@ def run_closing_stream(
     reject_query = (
         rejects.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint + "_rejects")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(os.path.join(state_dir, "rejects"))
     )
     winner_query = (
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return [winner_query, reject_query]
@@ -144,10 +163,11 @@ def score_portfolio_stream(
     output: str,
     checkpoint: str,
     schema: T.StructType | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Decide contracts from portfolio CSV files as they land in ``folder``."""
     from ruleweave.queries.decisions import portfolio_decisions
     from ruleweave.sources.documents import PORTFOLIO_SCHEMA
 
     stream = read_stream(spark, folder, schema or PORTFOLIO_SCHEMA, "csv", header="true")
-    return _write_files(portfolio_decisions(stream, rules), output, checkpoint)
+    return _write_files(portfolio_decisions(stream, rules), output, checkpoint, trigger=trigger)
