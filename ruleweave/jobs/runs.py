@@ -134,13 +134,18 @@ def replay_days(
     state_dir: str,
     version_for_day,
     cfg: RouteConfig = DEFAULT_ROUTES,
+    coverage: bool = False,
 ) -> DataFrame:
     """Replay the daily cycle: per file day, merge that day's closing lines,
     then run the daily job on the previous day's output.
 
     The state after each day is written under ``state_dir/day=<date>``, which
     cuts lineage day by day; a day counts as done once its write committed, so
-    a restart resumes after the last completed day.
+    a restart resumes after the last completed day. With ``coverage`` the rows
+    each rule matched that day (counted while the day's state is written) go to
+    ``state_dir/coverage/day=<date>``, and a day is complete only once both
+    writes committed; a day cut short between them is rerun from the previous
+    day's state, which gives the same result.
     """
     days = [r[0] for r in lines.select("fecha_archivo").distinct().orderBy("fecha_archivo").collect()]
     rules_cache: dict[str, dict[str, RuleSet]] = {}
@@ -148,7 +153,8 @@ def replay_days(
     last = None
     for day in days:
         path = os.path.join(state_dir, f"day={day.isoformat()}")
-        if _committed(spark, path):
+        covered = os.path.join(state_dir, "coverage", f"day={day.isoformat()}")
+        if _committed(spark, path) and (not coverage or _committed(spark, covered)):
             last = path
             continue
         if last is not None:
@@ -157,8 +163,11 @@ def replay_days(
         if version not in rules_cache:
             rules_cache[version] = daily_rules(documents, version)
         merged = merge_closings(state, lines.filter(F.col("fecha_archivo") == F.lit(day)))
-        decided = assign_daily_detailed(prepare(merged), rules_cache[version], cfg).df
-        write(decided, path, "parquet", "overwrite")
+        applied = assign_daily_detailed(prepare(merged), rules_cache[version], cfg, hits=coverage)
+        write(applied.df, path, "parquet", "overwrite")
+        if coverage:
+            daily = _coverage_from(spark, applied, applied.hit_counts()).withColumn("day", F.lit(day))
+            write(daily.coalesce(1), covered, "parquet", "overwrite")
         last = path
     return spark.read.parquet(last) if last is not None else state
 

@@ -63,7 +63,8 @@ def _program(plan: RulePlan) -> list:
             )
             values[name] = f"CASE {branches} ELSE {ident(name)} END"
         steps.append(("project", _parsed(values), set()))
-        steps.append(("observe", [(hit, flags[cid]) for hit, cid in stage.hits]))
+        hits = [F.expr(f"count_if({ident(flags[cid])})").alias(hit) for hit, cid in stage.hits]
+        steps.append(("observe", hits))
         previous = set(flags.values()) | (set(plan.guards) if k == len(plan.stages) - 1 else set())
     if previous:
         steps.append(("project", {}, previous))
@@ -87,7 +88,7 @@ def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None
             continue
         metrics = [F.count(F.lit(1)).alias("rows")]
         if observations is not None:
-            metrics += [F.count_if(F.col(flag)).alias(hit) for hit, flag in step[1]]
+            metrics += step[1]
             obs = Observation(f"rules_{uuid.uuid4().hex}")
             observations.append(obs)
             df = df.observe(obs, *metrics)

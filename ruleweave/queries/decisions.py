@@ -284,3 +284,4 @@ def decision_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
         decided.groupBy("regla_before", F.col("regla").alias("regla_after"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
