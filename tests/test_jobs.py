@@ -105,3 +105,43 @@ def test_daily_run_refuses_before_writing(spark, small_dir):
     source = os.path.join(small_dir, "loan_contracts.parquet")
     with pytest.raises(ValueError):
         run_daily(contracts(spark, small_dir), good, source, input_path=source)
+
+
+def test_replay_resumes_from_committed_days(spark):
+    import datetime as dt
+    import json
+    import os
+    import tempfile
+
+    from ruleweave.jobs.runs import replay_days
+
+    # Made-up contracts, closing lines and rule files over two closing days.
+    docs = spark.createDataFrame(
+        [("d1", 1, 5.0, None, "A", "Regular", "NO", None, None, None, None),
+         ("d2", 2, -3.0, None, "A", "Regular", "SI", None, None, None, None)],
+        "_id string, contrato_id long, dias_vencidos_inicial double, Sub_estrategia string, status string, "
+        "segmentacion string, Transicionan string, regla string, Canal string, Comentarios string, agencia string",
+    )
+    lines = spark.createDataFrame(
+        [("f1", 2, dt.date(2024, 10, 1), "2", 40.0, "A", "Regular", None, dt.date(2024, 9, 30)),
+         ("f2", 2, dt.date(2024, 11, 4), "1", None, None, "Regular", None, dt.date(2024, 11, 3))],
+        "archivo string, linea long, fecha_archivo date, contrato_id string, dias_vencidos_inicial double, "
+        "status string, segmentacion string, Sub_estrategia string, fecha_cierre date",
+    )
+    rule = {"rule": "r", "conditions": [{"field": "dias_vencidos_inicial", "operation": ">", "values": [0]}],
+            "outputs": [{"field": "regla", "value": "OVER"}]}
+    files = [(f"{v}_{b}.json", v, b, json.dumps({"rules": [dict(rule, outputs=[{"field": "regla", "value": v}])]}))
+             for v in ("2024-10", "2024-11") for b in ("overdue", "trickle")]
+    documents = spark.createDataFrame(files, "file_name string, version string, branch string, body string")
+    state_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def version(day):
+        return "2024-11" if day >= dt.date(2024, 11, 1) else "2024-10"
+
+    first = {r["_id"]: r["regla"] for r in replay_days(spark, docs, lines, documents, state_dir, version, coverage=True).collect()}
+    # Day 1 moves d2 to 40 days overdue; day 2 blanks d1's status, which drops it from every route.
+    assert first == {"d2": "2024-11"}
+    again = {r["_id"]: r["regla"] for r in replay_days(spark, docs, lines, documents, state_dir, version, coverage=True).collect()}
+    assert again == first
+    coverage = spark.read.parquet(os.path.join(state_dir, "coverage"))
+    assert coverage.select("day").distinct().count() == 2
