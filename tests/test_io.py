@@ -184,3 +184,32 @@ def test_closing_stream_keeps_newest_closing_across_restarts(spark):
     assert got == {"d1": (10.0, "A", "C033"), "d2": (2.0, "A", "Y")}
     reasons = [r["reason"] for r in spark.read.parquet(os.path.join(state, "rejects")).collect()]
     assert reasons == ["bad_id"]
+
+
+def test_dispatch_stream_sends_each_message_once(spark):
+    from ruleweave.plans.ruleset import rule_set
+    from ruleweave.streaming.decisions import dispatch_stream, read_stream, run_dispatch_stream
+
+    base = fresh()
+    incoming, out, ckpt = (os.path.join(base, n) for n in ("in", "out", "ckpt"))
+    schema = T.StructType(
+        [T.StructField("_id", T.StringType()), T.StructField("contrato_id", T.LongType()),
+         T.StructField("cc_contrato", T.LongType()), T.StructField("nivel_riesgo", T.StringType()),
+         T.StructField("tratamiento", T.StringType())]
+    )
+    debtors = spark.createDataFrame([(10, "Ana")], "cc_deudor long, cg_nombre string")
+    rules = rule_set([{"rule": "s", "conditions": [{"field": "nivel_riesgo", "operation": "in", "values": ["A"]}],
+                       "outputs": [{"field": "tratamiento", "value": "COA+PRE"}]}])
+    spark.createDataFrame([("a", 1, 10, "A", None), ("b", 2, 10, "B", "PRE"), ("c", 3, 11, "B", "pre")], schema) \
+        .write.parquet(os.path.join(incoming, "f1"))
+
+    def run():
+        stream = read_stream(spark, os.path.join(incoming, "*"), schema)
+        run_dispatch_stream(dispatch_stream(stream, rules, debtors), out, ckpt).awaitTermination()
+
+    run()
+    run()
+    got = sorted((r["topic"], r["key"]) for r in spark.read.parquet(out).collect())
+    assert got == [("coa", "1"), ("pre", "2")]
+    body = json.loads([r for r in spark.read.parquet(out).collect() if r["key"] == "1"][0]["value"])
+    assert body["cg_nombre"] == "Ana" and body["tratamiento"] == "COA+PRE"
