@@ -190,3 +190,11 @@ WHERE fecha_disposicion IS NOT NULL AND NOT coalesce(
   regexp_full_match(fecha_disposicion, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
   AND TRY_CAST(fecha_disposicion AS DATE) IS NOT NULL, false)
 """
+CLEAR_DECISION_COLUMNS_SQL = (
+    "SELECT * EXCLUDE (regla, Sub_estrategia, Canal, Transicionan, Comentarios) FROM loan_contracts"
+)
+ENSURE_DECISION_COLUMNS_SQL = (
+    "SELECT *, CAST(NULL AS VARCHAR) AS regla, CAST(NULL AS VARCHAR) AS Sub_estrategia, "
+    "CAST(NULL AS VARCHAR) AS Canal, CAST(NULL AS VARCHAR) AS Transicionan, "
+    "CAST(NULL AS VARCHAR) AS Comentarios FROM portfolio_extract"
+)
