@@ -8,8 +8,9 @@ dense one compares only those with longer common prefixes: the depth adapts to
 the region. Links are confirmed on the full shingle sets.
 
 Two passes keep the work linear in a group's size. The first compares direct
-neighbours and joins them into components. The second looks further around
-each document, but only at documents still in another component.
+neighbours, of which each document tries the smallest and largest id below its
+own, and joins them into components. The second looks further around each
+document, at every candidate still in another component.
 """
 
 from __future__ import annotations
@@ -140,7 +141,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     texts = texts.where("id IS NOT NULL")
     near = candidates(distinct_sets.withColumn("component", F.col("id")), percent / 100, 1)
-    links = saved(confirmed(saved(near, "neighbours"), texts, width, percent), "near_links")
+    first = near.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
+    links = saved(confirmed(saved(first, "neighbours"), texts, width, percent), "near_links")
     joined = saved(components(links), "near_components")
     further = distinct_sets.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     wider = candidates(further, percent / 100, REACH)

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ruleweave.llm import bpe, near_duplicates, packing, quality, toxicity
+from ruleweave.llm import bpe, fingerprints, language_model, near_duplicates, packing, quality, shards, toxicity
 from ruleweave.llm.labelled import fold
 from ruleweave.queries.common import table
 
@@ -29,6 +29,17 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack(table(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
 
 
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprints.fingerprint_edits(table(spark, base_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards of nearly equal bytes."""
+    placed = shards.shard_by_size(table(spark, base_dir, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = tokenizer_path("byte_bpe_50k.json")
@@ -49,3 +60,10 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     model = toxicity.fit_toxicity(documents, labels.where(~held_out))
     return toxicity.toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of every document; a tenth is held out of training."""
+    held_out = fold("doc_id", 10) == 0
+    return language_model.score(table(spark, base_dir, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
