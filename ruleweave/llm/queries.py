@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ruleweave.llm import bpe, fingerprints, language_model, near_duplicates, packing, quality, shards, toxicity
+from ruleweave.llm import bpe, fingerprints, html_text, language_model, near_duplicates, packing, quality, shards, toxicity
 from ruleweave.llm.labelled import fold
 from ruleweave.queries.common import table
 
@@ -24,6 +24,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, base_dir, "documents"), width=3, percent=85)
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(table(spark, base_dir, "pages"), html_text.train_on_layouts())
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack(table(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
