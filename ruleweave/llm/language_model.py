@@ -100,7 +100,12 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("count"), "hash").limit(FREQUENT).toPandas()
+    """The frequent words are all those above a count that leaves at most
+    ``FREQUENT`` of them; a histogram of counts on a log scale finds it."""
+    step = F.floor(F.log2("count") * 16).cast("int")
+    histogram = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    within = histogram["step"][histogram["count"].cumsum() <= FREQUENT]
+    top = counts.where(step >= (int(within.min()) if len(within) else 1 << 20)).toPandas().sort_values(["count", "hash"], ascending=[False, True])
     own = top.head(WORDS)
     sums = counts.groupBy("unit").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).toPandas()
     tokens, distinct = np.zeros(UNITS), np.zeros(UNITS)
