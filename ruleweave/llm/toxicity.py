@@ -75,38 +75,38 @@ def swaps(words: set[bytes], groups=IDENTITY_TERMS) -> list[tuple[bytes, bytes]]
     return [(a.encode(), b.encode()) for group in groups for a in group if a.encode() in words for b in group if b != a]
 
 
-def train(texts: list[str | None], toxic: np.ndarray, groups=IDENTITY_TERMS, steps: int = 300) -> ToxicityModel:
-    """Logistic regression by gradient steps, with the swap penalty."""
-    words = [sorted(set(lower_words(t))) for t in texts]
-    slots: dict[bytes, list[int]] = {}
-    rows, columns = [], []
-    for i, own in enumerate(words):
-        for word in own:
-            found = slots.get(word) or slots.setdefault(word, word_features(word))
-            columns.extend(found)
-            rows.extend([i] * len(found))
-    rows, columns = np.array(rows, np.int64), np.array(columns, np.int64)
+def described(text: str | None, groups=IDENTITY_TERMS) -> tuple[np.ndarray, list[tuple[bytes, bytes]]]:
+    """The slots of a text's distinct words, and the swaps that its identity terms allow."""
+    words = set(lower_words(text))
+    slots = np.fromiter(sorted(slot for word in words for slot in word_features(word)), np.int32)
+    return slots, swaps(set(map(bare, words)), groups)
+
+
+def train(examples: list[tuple[np.ndarray, list[tuple[bytes, bytes]]]], toxic: np.ndarray, steps: int = 200) -> ToxicityModel:
+    """Logistic regression on texts as ``described``, by gradient steps, with the swap penalty."""
+    columns = np.concatenate([np.empty(0, np.int32), *(slots for slots, _ in examples)])
+    rows = np.repeat(np.arange(len(examples)), [len(slots) for slots, _ in examples])
     size, toxic = 2**BITS, toxic.astype(float)
 
     pairs = np.unique(rows * size + columns)
     share = [np.bincount(pairs[toxic[pairs // size] == k] % size, minlength=size) for k in (0, 1)]
     lean = np.log((share[1] + 0.5) / (toxic.sum() + 1)) - np.log((share[0] + 0.5) / ((1 - toxic).sum() + 1))
-    lean[(share[0] + share[1] < 2) | (np.abs(lean) < 1)] = 0
+    lean[(share[0] + share[1] < max(2, len(examples) // 1000)) | (np.abs(lean) < 1)] = 0
     used = lean[columns] != 0
     rows, columns = rows[used], columns[used]
 
     changes: dict[tuple[bytes, bytes], int] = {}
-    for own in words:
-        for pair in swaps(set(map(bare, own)), groups):
+    for _, pairs_of_terms in examples:
+        for pair in pairs_of_terms:
             changes[pair] = changes.get(pair, 0) + 1
-    apart = [(np.array(word_features(a)), np.array(word_features(b)), n / len(texts)) for (a, b), n in changes.items()]
+    apart = [(np.array(word_features(a)), np.array(word_features(b)), n / len(examples)) for (a, b), n in changes.items()]
 
     weights, bias = np.zeros(size), float(np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1)))
     moment, second = np.zeros(size + 1), np.zeros(size + 1)
     values = lean[columns]
     for step in range(1, steps + 1):
-        logit = np.bincount(rows, values * weights[columns], len(texts)) + bias
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) / len(texts)
+        logit = np.bincount(rows, values * weights[columns], len(examples)) + bias
+        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) / max(1, len(examples))
         gradient = np.append(np.bincount(columns, values * error[rows], size) + 1e-5 * weights, error.sum())
         for a, b, share_of_texts in apart:
             change = lean[a] @ weights[a] - lean[b] @ weights[b]
@@ -123,9 +123,15 @@ def train(texts: list[str | None], toxic: np.ndarray, groups=IDENTITY_TERMS, ste
 def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = LABELLED, groups=IDENTITY_TERMS) -> ToxicityModel:
     """Learn from at most ``limit`` labelled documents (``toxic`` 1 or 0).
     Without any the model gives every text the score 0.5."""
-    rows = labelled_sample(documents, labels, "toxic", limit).collect()
-    rows.sort(key=lambda r: (r["label"], r["text"] or ""))
-    return train([r["text"] for r in rows], np.array([r["label"] for r in rows], int), groups)
+    def features(batch: pa.RecordBatch) -> dict:
+        found = [described(t, groups) for t in batch.column("text").to_pylist()]
+        return {"slots": pa.array([slots.tobytes() for slots, _ in found], pa.binary()), "label": batch.column("label"),
+                "swaps": pa.array([[b" ".join(pair) for pair in own] for _, own in found], pa.list_(pa.binary()))}
+
+    rows = map_arrow(labelled_sample(documents, labels, "toxic", limit), features, "slots binary, label int, swaps array<binary>").toPandas()
+    rows = rows.sort_values(["label", "slots"])
+    examples = [(np.frombuffer(slots, np.int32), [tuple(bytes(pair).split(b" ")) for pair in own]) for slots, own in zip(rows["slots"], rows["swaps"])]
+    return train(examples, rows["label"].to_numpy())
 
 
 def keep_harmless(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
