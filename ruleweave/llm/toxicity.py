@@ -88,8 +88,8 @@ def train(examples: list[tuple[np.ndarray, list[tuple[bytes, bytes]]]], toxic: n
     rows = np.repeat(np.arange(len(examples)), [len(slots) for slots, _ in examples])
     size, toxic = 2**BITS, toxic.astype(float)
 
-    pairs = np.unique(rows * size + columns)
-    share = [np.bincount(pairs[toxic[pairs // size] == k] % size, minlength=size) for k in (0, 1)]
+    first = np.append(True, (columns[1:] != columns[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)]  # slots are sorted in each text
+    share = [np.bincount(columns[first & (toxic[rows] == k)], minlength=size) for k in (0, 1)]
     lean = np.log((share[1] + 0.5) / (toxic.sum() + 1)) - np.log((share[0] + 0.5) / ((1 - toxic).sum() + 1))
     lean[(share[0] + share[1] < max(2, len(examples) // 1000)) | (np.abs(lean) < 1)] = 0
     used = lean[columns] != 0
