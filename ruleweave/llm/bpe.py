@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from ruleweave.llm.text import slices
 from ruleweave.llm.tokens import Encoder
 from ruleweave.session import ship_package
 
@@ -70,7 +71,7 @@ def encode(documents: DataFrame, tokenizer: str, *, id_column: str = "doc_id", t
 
     def encoded(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
-        for batch in source:
+        for batch in slices(source):
             ids, starts = encoder.encode(batch.column("text"))
             offsets = pa.array(starts * 4, pa.int64())
             values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, offsets.buffers()[1], pa.py_buffer(ids.astype("<u4").tobytes())])
@@ -109,7 +110,7 @@ def decode(encoded: DataFrame, tokenizer: str, *, ids_column: str = "ids", text_
 
     def decoded(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
-        for batch in source:
+        for batch in slices(source):
             texts = [None if ids is None else encoder.bytes_of(np.frombuffer(ids, "<u4")).decode("utf-8", "replace") for ids in batch.column(ids_column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
 

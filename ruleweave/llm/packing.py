@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ruleweave.llm.text import saved
+from ruleweave.llm.text import saved, slices
 from ruleweave.llm.tokens import Encoder
 from ruleweave.session import ship_package
 
@@ -63,7 +63,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int, id_column: str,
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
-        for batch in source:
+        for batch in slices(source):
             ids, starts = encoder.encode(batch.column("text"))
             ids = np.insert(ids.astype("<u4"), starts[1:], 0)
             starts = starts + np.arange(len(starts))

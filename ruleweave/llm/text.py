@@ -44,13 +44,20 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(windows(word_hashes(lower_words(text)), width))
 
 
+def slices(source: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, so that what is made from texts stays small in memory."""
+    for batch in source:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``; it returns the columns of ``schema``."""
     ship_package()
     names = [field.strip().split()[0] for field in schema.split(",")]
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in slices(source):
             columns = function(batch)
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c) for c in (columns[n] for n in names)], names)
@@ -63,7 +70,7 @@ def keep_where(df: DataFrame, text_column: str, accepts: Callable[[list[str | No
     ship_package()
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in slices(source):
             yield batch.filter(pa.array(accepts(batch.column(text_column).to_pylist()), pa.bool_()))
 
     return df.mapInArrow(batches, df.schema)
