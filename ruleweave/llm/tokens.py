@@ -107,5 +107,5 @@ class Encoder:
             ids = np.array(self.fast.encode_ordinary("".join(marked.to_pylist())), np.uint32)
             parts = np.cumsum(pc.count_substring(marked, END).to_numpy())
             tables.append(ids)
-            counts.append(np.diff(np.append(0, np.flatnonzero(self.closes[ids])[parts - 1] + 1)))
+            counts.append(np.diff(np.append(0, np.append(0, np.flatnonzero(self.closes[ids]) + 1)[parts])))
         return np.concatenate(tables), np.concatenate(counts)
