@@ -102,11 +102,11 @@ def dispatch_messages(
     debtors: DataFrame,
     topics: Mapping[str, str] | None = None,
     treatment: str = "tratamiento",
-    hot: list | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Messages for each contract whose treatment maps to a topic (exact
     match), with the debtor's contact data; one message per document.
-    ``hot`` lists debtor keys to salt (measured on the input when absent)."""
+    ``hot`` maps debtor keys to their number of salts (measured on the input when absent)."""
     topics = {"COA+PRE": "coa", "PRE": "pre"} if topics is None else dict(topics)
     chosen = segmented_contracts.filter(F.col(treatment).isin(*topics))
     enriched = left_join(chosen, debtors, "cc_contrato", "cc_deudor", hot=hot)

@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """``df`` with at least ``minimum`` partitions (default: the cluster's
-    parallelism), repartitioning round-robin only when it has fewer."""
-    if df.isStreaming:
-        return df
-    want = minimum or df.sparkSession.sparkContext.defaultParallelism
-    have = df.rdd.getNumPartitions()
-    return df.repartition(want) if have < want else df
+def spread_scan(scan: DataFrame, partitions: int | None = None) -> DataFrame:
+    """A table as read from storage, with at least ``partitions`` partitions
+    (default: the cluster's parallelism). Give it a plain scan only: counting
+    the partitions of one lists its files, while that of a join would run it."""
+    want = partitions or scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(want) if scan.rdd.getNumPartitions() < want else scan

@@ -48,7 +48,8 @@ def channel_mix(df: DataFrame, by: str = "sucursal", channel: str = "Canal") ->
 
 def debtor_exposure(df: DataFrame) -> DataFrame:
     """Per debtor: documents, distinct contracts, the amount summed once per
-    contract, and the largest days overdue.
+    contract, and the largest days overdue. Documents without a contract id
+    count as documents but belong to no contract, and add no amount.
 
     Contracts are collapsed first (keyed by debtor and contract, which spreads
     the placeholder debtor's rows over many keys); the second level is a
@@ -56,7 +57,7 @@ def debtor_exposure(df: DataFrame) -> DataFrame:
     """
     per_contract = df.groupBy("cc_contrato", "contrato_id").agg(
         F.count(F.lit(1)).alias("docs"),
-        F.max("total_contrato").alias("total"),
+        F.when(F.col("contrato_id").isNotNull(), F.max("total_contrato")).alias("total"),
         F.max("dias_vencidos_inicial").alias("days"),
     )
     return per_contract.groupBy("cc_contrato").agg(

@@ -28,8 +28,10 @@ def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
     return [r if isinstance(r, Segment) else Segment(r, None, r.name) for r in rules]
 
 
-# Condition flags per whole-stage-codegen unit (None: one unit per stage).
-FLAGS_PER_UNIT: int | None = None
+# Conditions, and branches of assignments, in one generated method. The JVM
+# only compiles methods of up to 8,000 bytes and interprets longer ones.
+FLAGS_PER_UNIT = 20
+BRANCHES_PER_UNIT = 80
 
 
 def _program(plan: RulePlan) -> list:
@@ -42,12 +44,12 @@ def _program(plan: RulePlan) -> list:
     first.update({name: f"CAST(NULL AS {t.simpleString()})" for name, t in plan.added})
     first.update({name: f"coalesce({guard}, false)" for name, guard in plan.guards.items()})
     if first:
-        steps.append(("project", _parsed(first), set()))
+        steps += [("project", _parsed(first), set()), ("observe", [])]
     previous: set[str] = set(plan.guards) if not plan.stages else set()
     for k, stage in enumerate(plan.stages):
         flags = {cid: f"__c_{cid}" for cid in stage.conditions}
         items = [(flags[cid], f"coalesce({cond}, false)") for cid, cond in stage.conditions.items()]
-        size = FLAGS_PER_UNIT or max(len(items), 1)
+        size = FLAGS_PER_UNIT
         for start in range(0, max(len(items), 1), size):
             steps.append(("project", _parsed(dict(items[start : start + size])), previous if start == 0 else set()))
             if start + size < len(items):
@@ -56,13 +58,18 @@ def _program(plan: RulePlan) -> list:
         for a in stage.assignments:
             per_column.setdefault(a.field, []).append(a)
         values: dict[str, str] = {}
+        branches_here = 0
         for name, assignments in per_column.items():
+            if values and branches_here + len(assignments) > BRANCHES_PER_UNIT:
+                steps += [("observe", []), ("project", _parsed(values), set())]
+                values, branches_here = {}, 0
+            branches_here += len(assignments)
             t = plan.output_types[name]
             branches = " ".join(
                 f"WHEN {ident(flags[a.condition_id])} THEN {typed_lit(a.value, t)}" for a in reversed(assignments)
             )
             values[name] = f"CASE {branches} ELSE {ident(name)} END"
-        steps.append(("project", _parsed(values), set()))
+        steps += [("observe", []), ("project", _parsed(values), set())]
         hits = [F.expr(f"count_if({ident(flags[cid])})").alias(hit) for hit, cid in stage.hits]
         steps.append(("observe", hits))
         previous = set(flags.values()) | (set(plan.guards) if k == len(plan.stages) - 1 else set())

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ruleweave.operators.partitioning import spread_scan
 from ruleweave.operators.prepare import prepare
 from ruleweave.session import table_path
 from ruleweave.sources.documents import CONTRACT_SCHEMA, read
@@ -32,6 +33,15 @@ def prepared_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare(contracts(spark, base_dir))
 
 
+def spread_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The contract collection over enough partitions to evaluate rules on."""
+    return spread_scan(contracts(spark, base_dir))
+
+
+def spread_prepared_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prepare(spread_contracts(spark, base_dir))
+
+
 def rule_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "rule_files")
 

@@ -176,7 +176,7 @@ SELECT contrato_id, _id, n_docs FROM (
 DEBTOR_EXPOSURE_SQL = """
 SELECT cc_contrato, sum(docs) AS n_docs, count(contrato_id) AS n_contracts, sum(total) AS amount,
        max(days) AS max_days
-FROM (SELECT cc_contrato, contrato_id, count(*) AS docs, max(total_contrato) AS total,
+FROM (SELECT cc_contrato, contrato_id, count(*) AS docs, CASE WHEN contrato_id IS NOT NULL THEN max(total_contrato) END AS total,
              max(dias_vencidos_inicial) AS days
       FROM loan_contracts GROUP BY cc_contrato, contrato_id)
 GROUP BY cc_contrato

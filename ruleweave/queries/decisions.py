@@ -31,13 +31,13 @@ from ruleweave.queries.common import (
     PREPARED_COLUMNS,
     PREVIOUS_VERSION,
     SEGMENT_VERSION,
-    contracts,
-    prepared_contracts,
     rule_documents,
     rules,
     table,
     with_columns_first,
 )
+from ruleweave.queries.common import spread_contracts as contracts
+from ruleweave.queries.common import spread_prepared_contracts as prepared_contracts
 from ruleweave.session import run_dir, table_path
 from ruleweave.sources.documents import PORTFOLIO_SCHEMA, read
 from ruleweave.sources.rules import load_valid_rule_sets, valid_versions

@@ -96,5 +96,5 @@ def publish(messages: DataFrame, format: str = "kafka", options: Mapping[str, st
 
 
 def read_published(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    df = spark.read.format(format).load(path)
-    return df.select("topic", "key", "value")
+    # The topic is a folder name; without a schema, one like 0042 would be read as a number.
+    return spark.read.format(format).schema("topic string, key string, value string").load(path).select("topic", "key", "value")

@@ -13,6 +13,7 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,10 +27,13 @@ from ruleweave.sources.sinks import to_messages
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", max_files: int = 1, **options
+    spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", max_files: int | None = None, **options
 ) -> DataFrame:
-    """A file stream with a fixed schema (never inferred)."""
-    reader = spark.readStream.format(format).schema(schema).option("maxFilesPerTrigger", max_files)
+    """A file stream with a fixed schema (never inferred). A micro-batch takes
+    all new files, or at most ``max_files``."""
+    reader = spark.readStream.format(format).schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.options(**{k: str(v) for k, v in options.items()}).load(path)
 
 
@@ -149,8 +153,10 @@ def current_collection(spark: SparkSession, contracts: DataFrame, state_dir: str
     path = os.path.join(state_dir, "winners")
     try:
         winners = spark.read.parquet(path)
-    except Exception:
-        return contracts
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return contracts  # nothing written yet
     best = winners.groupBy("__key").agg(F.max("best").alias("best"))
     flat = best.select("__key", *[F.col("best").getField(f).alias(f"__new_{f}") for f in fields])
     return apply_closings(contracts, flat)
