@@ -8,9 +8,10 @@ dense one compares only those with longer common prefixes: the depth adapts to
 the region. Links are confirmed on the full shingle sets.
 
 Two passes keep the work linear in a group's size. The first compares direct
-neighbours, of which each document tries the smallest and largest id below its
-own, and joins them into components. The second looks further around each
-document, at every candidate still in another component.
+neighbours and joins them into components. The second looks further around each
+document, at every candidate still in another component. Pairs whose signatures
+agree too rarely for the similarity, by five standard deviations, are left out
+of both.
 """
 
 from __future__ import annotations
@@ -50,15 +51,15 @@ def signature(items: np.ndarray) -> np.ndarray:
 
 def document_sets(documents: DataFrame, width: int) -> DataFrame:
     """``(id, n, digest, signature, sketch)`` per document: set size, digest of
-    the whole set, MinHash signature, and the last byte of every other value of
-    it, to estimate similarity. ``documents`` has ``id`` and ``text``."""
+    the whole set, MinHash signature, and the last byte of every value of it, to
+    estimate similarity. ``documents`` has ``id`` and ``text``."""
     def sets(batch: pa.RecordBatch) -> dict:
         found = [shingles(t, width) for t in batch.column("text").to_pylist()]
         signatures = [signature(s) for s in found]
         return {"id": batch.column("id"), "n": pa.array([len(s) for s in found], pa.int64()),
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
                 "signature": pa.array([s.tobytes() for s in signatures], pa.binary()),
-                "sketch": pa.array([s.view(np.uint8)[3::8].tobytes() for s in signatures], pa.binary())}
+                "sketch": pa.array([s.view(np.uint8)[3::4].tobytes() for s in signatures], pa.binary())}
 
     return map_arrow(documents.select("id", "text"), sets, "id long, n long, digest binary, signature binary, sketch binary")
 
@@ -68,14 +69,13 @@ def candidates(forest: DataFrame, threshold: float, reach: int) -> DataFrame:
     some order, with ``LEAST`` common values there, sizes and signatures that
     allow the similarity, and different ``component`` values."""
     ship_package()
-    sketch = VALUES // 2
-    surely_less = sketch * threshold - 5 * np.sqrt(sketch * threshold * (1 - threshold))
+    surely_less = VALUES * threshold - 5 * np.sqrt(VALUES * threshold * (1 - threshold))
 
     def scan(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = None
         for batch in source:
             order = np.frombuffer(b"".join(batch.column("place").to_pylist()), np.uint8).reshape(-1, 1 + 4 * DEPTH)
-            columns = [order, np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, sketch)]
+            columns = [order, np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, VALUES)]
             columns += [batch.column(c).to_numpy() for c in ("id", "n", "component")]
             if carried is not None:
                 columns = [np.concatenate(pair) for pair in zip(carried, columns)]
@@ -141,8 +141,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     texts = texts.where("id IS NOT NULL")
     near = candidates(distinct_sets.withColumn("component", F.col("id")), percent / 100, 1)
-    first = near.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
-    links = saved(confirmed(saved(first, "neighbours"), texts, width, percent), "near_links")
+    links = saved(confirmed(saved(near, "neighbours"), texts, width, percent), "near_links")
     joined = saved(components(links), "near_components")
     further = distinct_sets.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     wider = candidates(further, percent / 100, REACH)
