@@ -22,6 +22,9 @@ from ruleweave.plans.ruleset import RuleSet
 
 ROUTE_COLUMN = "__route"
 
+# Columns of a portfolio extract that contracts hold under another name.
+PORTFOLIO_RENAMES = {"DV_inicial": "dias_vencidos_inicial", "Producto": "producto", "Sucursal": "sucursal"}
+
 
 def assign_initial_detailed(
     df: DataFrame, rules: RuleSet, prepared: bool = False, strict: bool = False, hits: bool = False
@@ -37,6 +40,12 @@ def assign_initial(df: DataFrame, rules: RuleSet, prepared: bool = False, strict
     return assign_initial_detailed(df, rules, prepared, strict).df
 
 
+def portfolio_decisions(extract: DataFrame, rules: RuleSet) -> DataFrame:
+    """Initial assignment of a portfolio extract after mapping its columns to
+    the contract names; only the extract's own columns are tested."""
+    return assign_initial(extract.withColumnsRenamed(PORTFOLIO_RENAMES), rules, prepared=True)
+
+
 def assign_daily_detailed(
     prepared: DataFrame,
     routes: Mapping[str, RuleSet],
@@ -136,6 +145,7 @@ __all__ = [
     "assign_daily",
     "assign_daily_detailed",
     "assign_daily_versions",
+    "portfolio_decisions",
     "segment",
 ]
 

@@ -22,6 +22,7 @@ from ruleweave.operators.prepare import prepare
 from ruleweave.operators.routing import DEFAULT_ROUTES, OVERDUE, TRICKLE, RouteConfig, select_treatment
 from ruleweave.operators.rules import AppliedRules
 from ruleweave.plans.ruleset import RuleSet
+from ruleweave.sources.documents import read
 from ruleweave.sources.rules import load_rule_set
 from ruleweave.sources.sinks import publish, refuse_same, to_messages, write
 
@@ -34,11 +35,6 @@ def coverage(applied: AppliedRules) -> DataFrame:
     return _coverage_from(applied.df.sparkSession, applied, applied.hit_counts())
 
 
-def _write_observed(applied: AppliedRules, path: str, format: str = "parquet") -> dict:
-    write(applied.df, path, format, "overwrite")
-    return applied.hit_counts()
-
-
 def _coverage_from(spark: SparkSession, applied: AppliedRules, counts: dict) -> DataFrame:
     rows = [
         (
@@ -65,31 +61,48 @@ def daily_rules(documents: DataFrame, version: str) -> dict[str, RuleSet]:
 def run_daily(
     contracts: DataFrame,
     routes: Mapping[str, RuleSet],
-    output_path: str,
+    output_path: str | None,
     input_path: str | None = None,
     coverage_path: str | None = None,
     cfg: RouteConfig = DEFAULT_ROUTES,
     format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    overlap: str = "last",
+    unmatched: str = "drop",
+    strict: bool = False,
 ) -> DataFrame:
     """Prepare, route, decide and write the daily collection once; write the
-    per-rule coverage beside it. Returns the collection as read back."""
+    per-rule coverage as Parquet to ``coverage_path``. Returns the collection
+    as read back.
+
+    A document store takes its ``format``, its ``options`` (for writing and
+    reading back) and no ``output_path``. ``overlap``, ``unmatched`` and
+    ``strict`` are those of ``assign_daily``.
+    """
     refuse_same(input_path, output_path)
     spark = contracts.sparkSession
-    applied = assign_daily_detailed(prepare(contracts), routes, cfg, hits=True)
-    counts = _write_observed(applied, output_path, format)
+    applied = assign_daily_detailed(prepare(contracts), routes, cfg, overlap, unmatched, strict, hits=True)
+    write(applied.df, output_path, format, "overwrite", options)
     if coverage_path:
-        write(_coverage_from(spark, applied, counts), coverage_path, format, "overwrite")
-    return spark.read.format(format).load(output_path)
+        write(_coverage_from(spark, applied, applied.hit_counts()), coverage_path, "parquet", "overwrite")
+    return read(spark, output_path, format, options=options)
 
 
 def run_initial(
-    contracts: DataFrame, rules: RuleSet, output_path: str, input_path: str | None = None, format: str = "parquet"
+    contracts: DataFrame,
+    rules: RuleSet,
+    output_path: str | None,
+    input_path: str | None = None,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Initial assignment of every contract, written once."""
+    """Initial assignment of every contract, written once, into the same kinds
+    of store as ``run_daily``."""
     refuse_same(input_path, output_path)
-    applied = assign_initial_detailed(contracts, rules)
-    write(applied.df, output_path, format, "overwrite")
-    return contracts.sparkSession.read.format(format).load(output_path)
+    applied = assign_initial_detailed(contracts, rules, strict=strict)
+    write(applied.df, output_path, format, "overwrite", options)
+    return read(contracts.sparkSession, output_path, format, options=options)
 
 
 def segmented(contracts: DataFrame, rules: RuleSet) -> DataFrame:

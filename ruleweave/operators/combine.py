@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from ruleweave.functions.literals import settle_type
 
 
-def combine(frames: list[DataFrame]) -> DataFrame:
-    """Union by column name; a column missing from a frame is NULL on its rows.
-
-    Where frames disagree on a column's type, every frame is cast to one
-    settled type first (text if any is text, else the widest number), so the
-    union never depends on implicit coercion.
-    """
-    if not frames:
-        raise ValueError("nothing to combine")
+def with_settled_types(frames: list[DataFrame]) -> list[DataFrame]:
+    """The frames with one type for each column name: where they disagree,
+    text if any is text, else the widest number."""
     types: dict[str, list] = {}
     for df in frames:
         for f in df.schema.fields:
@@ -28,4 +22,12 @@ def combine(frames: list[DataFrame]) -> DataFrame:
     for df in frames:
         casts = {f.name: F.col(f.name).cast(settled[f.name]) for f in df.schema.fields if f.dataType != settled[f.name]}
         aligned.append(df.withColumns(casts) if casts else df)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
+    return aligned
+
+
+def combine(frames: list[DataFrame]) -> DataFrame:
+    """Union by column name; a column missing from a frame is NULL on its rows.
+    Types are settled first, so the union never depends on implicit coercion."""
+    if not frames:
+        raise ValueError("nothing to combine")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), with_settled_types(frames))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruleweave.jobs.runs import daily_rules, run_daily
 from ruleweave.operators import reports
 from ruleweave.operators.collection import dedupe_latest, split_quarantine
 from ruleweave.operators.prepare import (
@@ -27,7 +28,7 @@ from ruleweave.operators.routing import (
     select_treatment,
     two_way_label,
 )
-from ruleweave.queries.common import contracts
+from ruleweave.queries.common import DEFAULT_VERSION, contracts, rule_documents
 from ruleweave.queries.decisions import portfolio_frame
 from ruleweave.session import run_dir
 from ruleweave.sources.sinks import write
@@ -98,10 +99,12 @@ def filter_treatment(spark: SparkSession, base_dir: str, treatment: str = "COA+P
 
 def quarantine_bad_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that would vanish (no route) or lose their date (bad text),
-    written to a side output; the rest is what the daily run continues on."""
-    _, bad = split_quarantine(contracts(spark, base_dir))
-    path = os.path.join(run_dir(spark, "quarantine"), "quarantined")
+    written to a side output; the daily run then decides the rest."""
+    clean, bad = split_quarantine(contracts(spark, base_dir))
+    out = run_dir(spark, "quarantine")
+    path = os.path.join(out, "quarantined")
     write(bad, path, "parquet", "overwrite")
+    run_daily(clean, daily_rules(rule_documents(spark, base_dir), DEFAULT_VERSION), os.path.join(out, "decisions"))
     return spark.read.parquet(path).select("_id", "contrato_id", "reason")
 
 

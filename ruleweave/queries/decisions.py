@@ -15,10 +15,10 @@ from ruleweave.jobs.decisions import (
     assign_daily_versions,
     assign_initial,
     compare_versions,
+    portfolio_decisions,
     segment,
 )
 from ruleweave.operators import reports
-from ruleweave.operators.collection import upsert_by_key
 from ruleweave.operators.combine import combine
 from ruleweave.operators.joins import hot_keys
 from ruleweave.operators.prepare import DECISION_COLUMNS, clear_decisions
@@ -116,12 +116,11 @@ def treatment_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_decisions_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace an output collection with the prepared contracts; the result
-    is the location read back."""
+    """Replace an output collection, which holds the contracts as stored, with
+    the prepared contracts; the result is the location read back."""
     path = os.path.join(run_dir(spark, "overwrite"), "collection")
-    df = prepared_contracts(spark, base_dir)
-    write(df, path, "parquet", "overwrite")
-    write(df, path, "parquet", "overwrite")
+    write(contracts(spark, base_dir), path, "parquet", "overwrite")
+    write(prepared_contracts(spark, base_dir), path, "parquet", "overwrite")
     return spark.read.parquet(path)
 
 
@@ -158,16 +157,6 @@ def portfolio_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return read(spark, table_path(base_dir, "portfolio_extract"), "parquet", PORTFOLIO_SCHEMA)
 
 
-PORTFOLIO_RENAMES = {"DV_inicial": "dias_vencidos_inicial", "Producto": "producto", "Sucursal": "sucursal"}
-
-
-def portfolio_decisions(extract: DataFrame, rs: RuleSet) -> DataFrame:
-    """Initial assignment of a portfolio extract after mapping its columns to
-    the contract names; only the extract's own columns are tested."""
-    renamed = extract.withColumnsRenamed(PORTFOLIO_RENAMES)
-    return assign_initial(renamed, rs, prepared=True)
-
-
 def portfolio_initial_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     rs = rules(spark, base_dir, INITIAL_VERSION, "initial")
     out = portfolio_decisions(portfolio_frame(spark, base_dir), rs)
@@ -247,11 +236,12 @@ def rule_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_decisions_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored collection with each routed document replaced by today's
-    decision, keyed by document id; unrouted documents stay as prepared. The
-    merged collection is written once and returned as read back."""
-    target = prepared_contracts(spark, base_dir)
+    decision; unrouted documents stay as prepared. The run itself passes those
+    through, so one scan gives the merged collection without a join. It is
+    written once and returned as read back."""
+    merged = assign_daily(prepared_contracts(spark, base_dir), _daily_routes(spark, base_dir), unmatched="keep")
     path = os.path.join(run_dir(spark, "upsert_decisions"), "collection")
-    write(upsert_by_key(target, daily_frame(spark, base_dir), "_id"), path, "parquet", "overwrite")
+    write(merged, path, "parquet", "overwrite")
     return spark.read.parquet(path)
 
 
@@ -260,10 +250,11 @@ def replay_version(day: dt.date) -> str:
     return DEFAULT_VERSION if day >= dt.date(2024, 11, 1) else PREVIOUS_VERSION
 
 
-def daily_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_replay(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Replay every closing day: merge its lines, rerun the daily job on the
-    previous day's output; the final state."""
-    state_dir = run_dir(spark, "daily_replay")
+    previous day's output; the final state. With the ``state_dir`` of a run
+    that stopped, completed days are not run again."""
+    state_dir = state_dir or run_dir(spark, "daily_replay")
     return runs.replay_days(
         spark,
         contracts(spark, base_dir),

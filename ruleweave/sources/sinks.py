@@ -12,6 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruleweave.operators.combine import with_settled_types
+
 
 def same_location(a: str | None, b: str | None) -> bool:
     if not a or not b:
@@ -55,8 +57,10 @@ def read_merged(spark: SparkSession, path: str, format: str = "parquet") -> Data
 
 
 def append_all(frames: Iterable[DataFrame], path: str, format: str = "parquet") -> None:
-    """Append frames one after the other to one location, in order."""
-    for df in frames:
+    """Append frames one after the other to one location, in order. Columns
+    that differ in type between frames are settled before the first write, so
+    that the location can be read back."""
+    for df in with_settled_types(list(frames)):
         write(df, path, format, "append")
 
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ruleweave.jobs.decisions import assign_daily, segment
+from ruleweave.jobs.decisions import assign_daily, portfolio_decisions, segment
 from ruleweave.operators.collection import CLOSING_FIELDS, apply_closings, contract_key
 from ruleweave.operators.prepare import prepare
 from ruleweave.operators.routing import DEFAULT_ROUTES, RouteConfig
 from ruleweave.plans.ruleset import RuleSet
+from ruleweave.sources.documents import PORTFOLIO_SCHEMA
 from ruleweave.sources.sinks import to_messages
 
 
@@ -172,8 +173,5 @@ def score_portfolio_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Decide contracts from portfolio CSV files as they land in ``folder``."""
-    from ruleweave.queries.decisions import portfolio_decisions
-    from ruleweave.sources.documents import PORTFOLIO_SCHEMA
-
     stream = read_stream(spark, folder, schema or PORTFOLIO_SCHEMA, "csv", header="true")
     return _write_files(portfolio_decisions(stream, rules), output, checkpoint, trigger=trigger)
