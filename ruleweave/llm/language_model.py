@@ -14,7 +14,7 @@ the most frequent ones goes to every task, and a join finds the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +30,6 @@ from ruleweave.session import ship_package
 UNITS, WORDS, SIZE = 256, 128, 24
 #: Noise units per batch, tokens per batch, and the step size.
 NOISE, BATCH, STEP = 32, 1024, 0.5
-#: One batch in so many is trained on, all through every training text.
-STRIDE = 4
 #: Batches that a task with few tokens learns from at least, by going over them again.
 LEAST_BATCHES = 600
 #: Words whose counts every task gets; the counts of the others are joined.
@@ -178,28 +176,35 @@ class LogBilinear:
         return table
 
 
+def learn_texts(source: Iterable[pa.Array], vocabulary: Vocabulary, share: np.ndarray) -> LogBilinear | None:
+    """A model that has learned from every token of the texts; None without texts."""
+    end = int(vocabulary.units([END], hashed([END]))[0])
+    model, steps, kept = LogBilinear(share), 0, None
+    for array in source:
+        tokens, texts = batch_words(array)
+        words = tokens.dictionary.to_pylist()
+        units = vocabulary.units(words, hashed(words))[tokens.indices.to_numpy()]
+        near, far = contexts(units, texts, end)
+        for start in range(0, len(units), BATCH):
+            part = slice(start, start + BATCH)
+            model.learn(near[part], far[part], units[part])
+            steps += 1
+        kept = near, far, units
+    if kept is None:
+        return None
+    for step in range(LEAST_BATCHES - steps):
+        start = step * BATCH % len(kept[2])
+        model.learn(*(values[start : start + BATCH] for values in kept))
+    return model
+
+
 def train(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """The mean of the vectors that the tasks learn from their parts of ``documents``."""
     share = (vocabulary.tokens + 1) / (vocabulary.tokens + 1).sum()
-    end = int(vocabulary.units([END], hashed([END]))[0])
 
     def learned(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen, steps, kept = LogBilinear(share), 0, 0, None
-        for batch in source:
-            tokens, texts = batch_words(batch.column("text"))
-            words = tokens.dictionary.to_pylist()
-            units = vocabulary.units(words, hashed(words))[tokens.indices.to_numpy()]
-            near, far = contexts(units, texts, end)
-            for start in range(seen % STRIDE * BATCH, len(units), STRIDE * BATCH):
-                part = slice(start, start + BATCH)
-                model.learn(near[part], far[part], units[part])
-                steps += 1
-            seen += 1
-            kept = near, far, units
-        if seen:
-            for step in range(LEAST_BATCHES - steps):
-                start = step * BATCH % len(kept[2])
-                model.learn(*(values[start : start + BATCH] for values in kept))
+        model = learn_texts((batch.column("text") for batch in source), vocabulary, share)
+        if model:
             rows = model.weights.reshape(3 * UNITS, SIZE + 1)
             yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(rows)), pa.int32()), "vector": rows.tolist()})
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +215,18 @@ def test_language_model_counts_and_held_out_texts(corpus, spark, empty):
     assert language_model.score(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_every_token(monkeypatch):
+    learned = []
+    monkeypatch.setattr(language_model.LogBilinear, "learn", lambda self, near, far, units: learned.extend(units))
+    monkeypatch.setattr(language_model, "LEAST_BATCHES", 0)
+    none, sizes = np.array([], np.int64), np.ones(language_model.UNITS)
+    vocabulary = language_model.Vocabulary(none, none, none, sizes, sizes)
+    texts = [prose(k, 700) for k in range(20)]
+    language_model.learn_texts([pa.array(texts[:12]), pa.array(texts[12:])], vocabulary, sizes / sizes.sum())
+    words = [w for t in texts for w in [*t.split(), language_model.END]]
+    assert learned == language_model.shared_units(words).tolist()
+
+
 def test_log_bilinear_table_is_normalised():
     table = language_model.LogBilinear(np.full(language_model.UNITS, 1 / language_model.UNITS)).log10_table()
     assert np.allclose((10.0 ** table[:3].astype(float)).sum(axis=2), 1, atol=1e-4)
