@@ -1,11 +1,11 @@
 """Document fingerprints by consistent weighted sampling, in SQL functions only.
 
-A document is a set of words weighted by how often each occurs. Words fall into
-``SAMPLES`` strata by hash, and each stratum keeps one sample: every word gets
-gamma-distributed numbers from its hash, which with its weight give a level and
-a rank, and the least rank wins. Two documents keep the same word at the same
-level with a probability equal to the generalised Jaccard similarity of their
-weights: the sum of the smaller weights over the sum of the larger ones.
+A document is a set of words weighted by how often each occurs. Each of the
+``SAMPLES`` samples is drawn from all of them: every word has a hash for each
+level from 1 to its weight, and the word and level with the least hash win. Two
+documents keep the same word at the same level with a probability equal to the
+generalised Jaccard similarity of their weights: the sum of the smaller weights
+over the sum of the larger ones.
 """
 
 from __future__ import annotations
@@ -15,44 +15,27 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ruleweave.llm.text import saved
 
 SAMPLES = 64
-#: Characters of a sample in a fingerprint; zeros where a stratum has no word.
+#: Characters of a sample in a fingerprint; all are zeros for a text without words.
 WIDTH = 4
 WORD_GAP = r"[ \t\n\x0B\f\r]+"
 
 
-def _uniform(word: str, seed: int) -> Column:
-    """A number between 0 and 1, ends excluded, that depends on a word's hash."""
-    return (F.shiftrightunsigned(F.xxhash64(F.col(word), F.lit(seed)), 12).cast("double") + 0.5) / float(1 << 52)
-
-
 def fingerprints(texts: DataFrame, keys: list[str], text_column: str) -> DataFrame:
     """``keys`` and ``fingerprint`` for each text that has a word. The keys
     must tell the texts apart; no shuffle is needed where they are together."""
     words = texts.select(*keys, F.explode(F.split(text_column, WORD_GAP)).alias("word")).where("word <> ''")
     weighted = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count("*").alias("weight"))
-    scale = -F.log(_uniform("word", 1) * _uniform("word", 2))  # gamma with shape 2, as is the next
-    target = -F.log(_uniform("word", 3) * _uniform("word", 4))
-    shift = _uniform("word", 5)
-    levelled = weighted.select(*keys, "word", scale.alias("scale"), target.alias("target"), shift.alias("shift"), F.floor(F.log("weight") / scale + shift).alias("level"))
-    rank = F.log("target") - F.col("scale") * (F.col("level") - F.col("shift") + 1)
-    code = F.pmod(F.xxhash64("word", "level"), F.lit(65535)) + 1
-    # Rank before code in one number, so that the least number has the least rank.
-    packed = F.shiftleft(((F.greatest(F.lit(-2000.0), rank) + 2000) * float(1 << 34)).cast("long"), 16).bitwiseOR(code)
-    least = levelled.groupBy(*keys, F.pmod("word", F.lit(SAMPLES)).alias("stratum")).agg(F.min(packed).alias("least"))
-    samples = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("stratum", F.col("least").bitwiseAND(65535).alias("code")))).alias("codes"))
-    written = F.expr(f"array_join(transform(sequence(0L, {SAMPLES - 1}L), k -> lpad(hex(coalesce(codes[k], 0L)), {WIDTH}, '0')), '')")
-    return samples.select(*keys, F.lower(written).alias("fingerprint"))
+    levels = weighted.select(*keys, "word", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("level"))
+    hashed = levels.select(*keys, F.xxhash64("word", "level").alias("hash"))
+    least = hashed.groupBy(*keys).agg(F.array(*[F.min(F.xxhash64(F.lit(k), "hash")) for k in range(SAMPLES)]).alias("least"))
+    written = F.expr(f"array_join(transform(least, h -> lpad(hex(pmod(h, 65535L) + 1), {WIDTH}, '0')), '')")
+    return least.select(*keys, F.lower(written).alias("fingerprint"))
 
 
 def likeness(first: str, second: str) -> Column:
-    """The share of equal samples among the strata in which either document
-    has a word: 0 to 1, and 1 for two documents without words."""
+    """The share of equal samples: 0 to 1, and 1 for two documents without words."""
     a, b = (f"substring({c}, k * {WIDTH} + 1, {WIDTH})" for c in (first, second))
-    none = "0" * WIDTH
-    count = "size(filter(sequence(0, {n}), k -> {test}))".format
-    used = count(n=SAMPLES - 1, test=f"{a} <> '{none}' OR {b} <> '{none}'")
-    equal = count(n=SAMPLES - 1, test=f"{a} = {b} AND {a} <> '{none}'")
-    return F.expr(f"CASE WHEN {first} = {second} THEN 1D ELSE {equal} / {used} END")
+    return F.expr(f"size(filter(sequence(0, {SAMPLES - 1}), k -> {a} = {b})) / {SAMPLES}")
 
 
 def following(ids: DataFrame) -> DataFrame:

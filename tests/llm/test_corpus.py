@@ -133,6 +133,14 @@ def test_fingerprints_follow_weighted_similarity(spark, empty):
     assert fingerprints.fingerprint_edits(empty).count() == 0
 
 
+def test_fingerprints_weigh_a_very_frequent_word(spark):
+    others = prose(4, 63)
+    texts = documents(spark, [(1, "often " * 1000 + others), (2, "often " + others)])
+    marks = [r["fingerprint"] for r in fingerprints.fingerprints(texts, ["doc_id"], "text").collect()]
+    pair = spark.createDataFrame([marks], "a string, b string")
+    assert pair.select(fingerprints.likeness("a", "b")).first()[0] < 0.25  # 64 / 1063 is exact
+
+
 def test_archives_keep_payloads_and_refer_to_the_first(spark, tmp_path):
     version = b"2 0 test\nmade up for the test"  # version 2 headers have ten fields
     pages = [b"same" * 40, b"", b"same" * 40, b"short", b"short", b"a\r\n\r\nWARC/1.1\r\n\xff" * 9]
