@@ -163,15 +163,6 @@ def key_slices(column: str, lower: int, upper: int, n: int) -> list[str]:
     return preds
 
 
-def read_sliced(source: DataFrame, column: str, lower: int, upper: int, n: int) -> DataFrame:
-    """A table read as ``n`` key slices, one task group per slice; each slice's
-    predicate is pushed into the scan."""
-    from functools import reduce
-
-    parts = [source.filter(F.expr(p)) for p in key_slices(column, lower, upper, n)]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,

@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ruleweave.sources.documents import PORTFOLIO_SCHEMA, key_slices, read_csv, read_extended_json, read_sliced
+from ruleweave.queries.sources import scan_ledger_jdbc
+from ruleweave.sources.documents import PORTFOLIO_SCHEMA, key_slices, read_csv, read_extended_json
 from ruleweave.sources.rules import flatten_rules, read_rule_documents
 from ruleweave.sources.sinks import append_all, read_merged, refuse_same, to_messages, write
 
@@ -91,11 +92,21 @@ def test_key_slices_lose_and_repeat_nothing(spark):
     rows = [(None,), (-5,), (0,), (7,), (50,), (99,), (100,), (1000,)]
     df = spark.createDataFrame(rows, "k long")
     for n in (1, 3, 8, 200):
-        got = sorted((r["k"] is None, r["k"] or 0) for r in read_sliced(df, "k", 0, 100, n).collect())
-        assert got == sorted((k is None, k or 0) for (k,) in rows)
+        slices = F.array(*[F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in key_slices("k", 0, 100, n)])
+        found = df.select("k", F.aggregate(slices, F.lit(0), lambda a, b: a + b).alias("times")).collect()
+        assert sorted((r["k"] is None, r["k"] or 0, r["times"]) for r in found) == sorted((k is None, k or 0, 1) for (k,) in rows)
     assert len(key_slices("k", 0, 100, 4)) == 4
 
 
+def test_ledger_is_read_once(spark):
+    folder = fresh()
+    ledger = spark.createDataFrame([(k if k % 9 else None, f"c{k}") for k in range(100)], "id_contrato long, name string")
+    ledger.write.parquet(os.path.join(folder, "contract_ledger.parquet"))
+    found = scan_ledger_jdbc(spark, folder, 4)
+    assert sorted(r["name"] for r in found.collect()) == sorted(r["name"] for r in ledger.collect())
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_messages_are_keyed_json(spark):
     df = spark.createDataFrame([(12, "PRE", None, 1.5)], "contrato_id long, tratamiento string, x string, m double")
     msg = to_messages(df, "pre").collect()[0]
