@@ -10,9 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ruleweave.llm import bpe, fingerprints, html_text, language_model, near_duplicates, packing, quality, shards, toxicity
+from ruleweave.llm import (bpe, collocations, exact_duplicates, fingerprints, html_text, language_model, near_duplicates, packing, quality, shards, token_alignment,
+                           toxicity)
 from ruleweave.llm.labelled import fold
 from ruleweave.queries.common import table
+from ruleweave.session import table_path
 
 
 def tokenizer_path(name: str) -> str:
@@ -72,3 +74,19 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     return language_model.score(table(spark, base_dir, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents have the same text but for white space, and which of them stays."""
+    return exact_duplicates.exact_duplicates(spark, table_path(base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most often occur together."""
+    return collocations.collocations(table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    aligned = token_alignment.aligned_documents(table(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

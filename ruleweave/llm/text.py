@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -51,6 +52,17 @@ def slices(source: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def slices_by_size(source: Iterator[pa.RecordBatch], column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches whose texts in ``column`` hold about ``size`` bytes; a longer text is a batch of its own."""
+    for batch in source:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        which = np.cumsum(lengths, dtype=np.int64) // size
+        edges = [0, *(np.flatnonzero(np.diff(which)) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``; it returns the columns of ``schema``."""
     ship_package()
@@ -76,9 +88,10 @@ def keep_where(df: DataFrame, text_column: str, accepts: Callable[[list[str | No
     return df.mapInArrow(batches, df.schema)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, *parts: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps survive
-    a lost executor without running the earlier ones again."""
+    a lost executor without running the earlier ones again. ``parts`` are
+    columns whose values get folders of their own."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
