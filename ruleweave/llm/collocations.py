@@ -14,6 +14,7 @@ phrase join in sooner than it had to, which changes no count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,13 +90,14 @@ def counted(texts: pa.Array, lang: str, reached: np.ndarray, step: int, shards:
 
 
 def count_step(texts: DataFrame, reached, step: int, shards: int) -> DataFrame:
-    """Counts of one shard's phrases, by task."""
+    """Counts of one shard's phrases, by task. ``reached`` is a broadcast of the compressed table of places."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(zlib.decompress(reached.value), np.uint8)
         for batch in slices_by_size(source, "text"):
             for lang in batch.column("lang").unique().to_pylist():
                 own = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-                for phrases, until, n in counted(own, lang, reached.value, step, shards):
+                for phrases, until, n in counted(own, lang, table, step, shards):
                     for at in range(0, len(phrases), 100_000):
                         part = phrases.slice(at, 100_000)
                         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), part.cast(pa.string()), pa.array(np.full(len(part), until, np.int32)),
@@ -132,7 +134,7 @@ def count_phrases(documents: DataFrame, least: int, shards: int, lang_column: st
     dealt = saved(texts, "shards", "shard")
     reached, latest, step, totals = np.full(1 << PLACE_BITS, NEVER, np.uint8), 0, 0, None
     while step < latest + shards:
-        sent = spark.sparkContext.broadcast(reached)
+        sent = spark.sparkContext.broadcast(zlib.compress(reached, 1))
         found = count_step(dealt.where(F.col("shard") == step % shards).select("lang", "text"), sent, step, shards)
         if totals is not None:  # complete counts that stayed small are no longer needed
             found = found.unionByName(totals.where((F.col("until") > step) | (F.col("n") >= least)))
@@ -140,7 +142,7 @@ def count_phrases(documents: DataFrame, least: int, shards: int, lang_column: st
         step += 1
         shorter = totals.where((F.col("n") >= least) & (F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < LONGEST))
         new = places_of(shorter.select("lang", "phrase"))
-        sent.unpersist()
+        sent.destroy()
         new = new[reached[new] == NEVER]
         if len(new):
             reached[new], latest = step, step

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -23,7 +25,12 @@ from ruleweave.operators.joins import left_join
 from ruleweave.session import run_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, which a run that takes in what has arrived and ends closes after each batch, and which takes no more room than it fills.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Digests sent to every task at once, about 100 bytes each; beyond that many, all texts are compared.
 MOST_DIGESTS = 200_000
 
@@ -56,21 +63,29 @@ def grouped(texts: DataFrame, *keys: str) -> DataFrame:
     return texts.groupBy(*keys).agg(F.max(F.struct("n_chars", F.bitwise_not("id").alias("order"), "file", "row")).alias("best"), F.count("*").alias("size"))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def retain(arriving: DataFrame, state_dir: str) -> DataFrame:
     """Take in the documents that the state has not seen; returns the whole
     state: ``digest``, the document that stays (``best``) and ``size``."""
     spark = arriving.sparkSession
-    checkpoint, setting = os.path.join(state_dir, "state"), "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)
-    try:
-        query = grouped(arriving, "digest").writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(setting, before)
-    query.awaitTermination()
-    state = spark.read.format("statestore").load(checkpoint)
-    best, size = (F.col("value")[name] for name in state.schema["value"].dataType.names)
-    return state.select(F.col("key.digest").alias("digest"), best.alias("best"), size.alias("size"))
+    checkpoint = os.path.join(state_dir, "state")
+    with settings(spark, STATE_SETTINGS):
+        grouped(arriving, "digest").writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        state = spark.read.format("statestore").load(checkpoint)
+        best, size = (F.col("value")[name] for name in state.schema["value"].dataType.names)
+        return saved(state.select(F.col("key.digest").alias("digest"), best.alias("best"), size.alias("size")), "text_groups")
 
 
 def differing(texts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -98,7 +113,7 @@ def exact_duplicates(spark: SparkSession, path: str, *, id_column: str = "doc_id
     stored = spark.read.parquet(path)
     texts = described(stored, id_column, text_column, digest)
     arriving = described(stream(spark, path, stored.schema), id_column, text_column, digest)
-    groups = saved(retain(arriving.drop("normal"), state_dir or run_dir(spark, "exact_duplicates")), "text_groups")
+    groups = retain(arriving.drop("normal"), state_dir or run_dir(spark, "exact_duplicates"))
     mixed = saved(differing(texts, groups), "mixed_digests")
     if not mixed.isEmpty():
         apart = texts.join(mixed, "digest", "left_semi").withColumn("digest", F.concat("digest", sha256(F.concat(F.lit("other"), "normal")), F.col("normal").cast("binary")))
