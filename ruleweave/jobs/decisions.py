@@ -55,6 +55,7 @@ def assign_daily_detailed(
     strict: bool = False,
     hits: bool = False,
     keep_route: bool = False,
+    writers: bool = False,
 ) -> AppliedRules:
     """Route prepared contracts and apply each branch's rules.
 
@@ -63,6 +64,7 @@ def assign_daily_detailed(
     decision columns cleared. ``overlap="last"`` writes a row in two routes
     once, under the later write (overdue); ``overlap="all"`` writes it once per
     route. ``unmatched="keep"`` passes rows in no route through unchanged.
+    ``writers`` keeps which rule set each value, for ``AppliedRules.provenance``.
     """
     if overlap not in ("last", "all") or unmatched not in ("drop", "keep"):
         raise ValueError("overlap must be last|all and unmatched drop|keep")
@@ -85,7 +87,7 @@ def assign_daily_detailed(
     segments = [
         Segment(routes[name], f"{ident(ROUTE_COLUMN)} = {quote(name)}", name) for name in (OVERDUE, TRICKLE) if routes.get(name) is not None
     ]
-    applied = apply_rules_detailed(df, segments, source, strict=strict, hits=hits, reserved=[ROUTE_COLUMN])
+    applied = apply_rules_detailed(df, segments, source, strict=strict, hits=hits, reserved=[ROUTE_COLUMN], writers=writers)
     if not keep_route:
         applied.df = applied.df.drop(ROUTE_COLUMN)
     return applied

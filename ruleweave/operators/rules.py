@@ -11,12 +11,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ruleweave.functions.literals import ident, typed_lit
-from ruleweave.plans.compiler import RulePlan, RuleReport, Segment, compile_rules, predicate
+from ruleweave.plans.compiler import WRITER, RulePlan, RuleReport, Segment, compile_rules, predicate, trace_writers
 from ruleweave.plans.ruleset import RuleSet
 from ruleweave.plans.validation import OK, classify
 
@@ -137,12 +137,14 @@ def _ref(name: str):
 
 class AppliedRules:
     """The decided DataFrame plus, per rule, whether it ran; with hits on,
-    the rows each rule matched are counted during the first action."""
+    the rows each rule matched are counted during the first action; with
+    writers on, each column that rules set has a twin naming its last writer."""
 
-    def __init__(self, df: DataFrame, plan: RulePlan, observations: list | None = None):
+    def __init__(self, df: DataFrame, plan: RulePlan, observations: list | None = None, writers: list[tuple[str, RuleReport]] | None = None):
         self.df = df
         self.plan = plan
         self.observations = observations
+        self.writers = writers
 
     @property
     def reports(self) -> list[RuleReport]:
@@ -159,11 +161,32 @@ class AppliedRules:
             counts.update({k: int(v) for k, v in obs.get.items() if k != "rows"})
         return counts
 
+    def provenance(self, key: str = "_id") -> DataFrame:
+        """One row per row and column that a rule set: which rule did so last
+        (``file_name``, ``rule_pos``, ``rule``) and the value as text. Columns
+        that kept their value have no row. Needs ``writers``."""
+        df = self.df
+        rows = [(k, column, r.file_name, r.rule_pos, None if r.rule is None else str(r.rule)) for k, (column, r) in enumerate(self.writers)]
+        rules = df.sparkSession.createDataFrame(rows, "writer int, column_name string, file_name string, rule_pos int, rule string")
+        types = {f.name: f.dataType for f in df.schema.fields}
+        none = F.struct(F.lit(None).cast("int").alias("writer"), F.lit(None).cast("string").alias("value"))
+        cells = [F.struct(_ref(WRITER + c).alias("writer"), plain_text(_ref(c), types[c]).alias("value")) for c in dict.fromkeys(c for c, _ in self.writers)]
+        written = df.select(key, F.explode(F.filter(F.array(none, *cells), lambda cell: cell["writer"].isNotNull())).alias("cell")).select(key, "cell.*")
+        return written.join(F.broadcast(rules), "writer").select(key, "column_name", "file_name", "rule_pos", "rule", "value")
+
+
+def plain_text(column: Column, kind: T.DataType) -> Column:
+    """A value as text, whole numbers without a decimal point."""
+    text = column.cast("string")
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return F.when((column == F.floor(column)) & (F.abs(column) < 2**53), column.cast("decimal(20,0)").cast("string")).otherwise(text)
+    return text
+
 
 _PLANS: dict = {}
 
 
-def _plan_key(schema: T.StructType, segments: list[Segment], source_columns, strict: bool, hits: bool, reserved) -> tuple:
+def _plan_key(schema: T.StructType, segments: list[Segment], source_columns, strict: bool, hits: bool, writers: bool, reserved) -> tuple:
     if source_columns is None:
         source = None
     elif isinstance(source_columns, T.StructType):
@@ -173,7 +196,7 @@ def _plan_key(schema: T.StructType, segments: list[Segment], source_columns, str
     else:
         source = tuple(source_columns)
     segs = tuple((id(seg.rules), seg.guard, seg.key) for seg in segments)
-    return _jvm_token(), schema.json(), segs, source, strict, hits, tuple(reserved)
+    return _jvm_token(), schema.json(), segs, source, strict, hits, writers, tuple(reserved)
 
 
 def apply_rules_detailed(
@@ -183,22 +206,27 @@ def apply_rules_detailed(
     strict: bool = False,
     hits: bool = False,
     reserved: Iterable[str] = (),
+    writers: bool = False,
 ) -> AppliedRules:
     """Apply rule sets; the compiled plan is kept for the same rule sets,
     input schema and options, so repeated runs (a replay) compile once."""
     segments = _segments(rules)
     reserved = tuple(reserved)
-    key = _plan_key(df.schema, segments, source_columns, strict, hits, reserved)
+    key = _plan_key(df.schema, segments, source_columns, strict, hits, writers, reserved)
     cached = _PLANS.get(key)
     if cached is not None and all(a is b.rules for a, b in zip(cached[1], segments)):
-        plan = cached[0]
+        plan, assigned = cached[0], cached[2]
     else:
-        plan = compile_rules(df.schema, segments, source_columns, strict, hits, reserved)
+        plan, assigned = compile_rules(df.schema, segments, source_columns, strict, hits, reserved), None
+        if writers:
+            plan, assignments = trace_writers(plan)
+            reports = {(r.segment, r.rule_pos): r for r in plan.reports}
+            assigned = [(a.field, reports[segments[a.segment].key, a.rule_pos]) for a in assignments]
         if len(_PLANS) >= 32:
             _PLANS.pop(next(iter(_PLANS)))
-        _PLANS[key] = (plan, [seg.rules for seg in segments])
+        _PLANS[key] = (plan, [seg.rules for seg in segments], assigned)
     observations: list | None = [] if hits else None
-    return AppliedRules(execute_plan(df, plan, observations), plan, observations)
+    return AppliedRules(execute_plan(df, plan, observations), plan, observations, assigned)
 
 
 def apply_rules(

@@ -23,7 +23,7 @@ tracked per guard and the k-th stages of all sets run together.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import types as T
@@ -219,7 +219,7 @@ def compile_rules(
             for cond, cl in classified[s][r]:
                 if cond.field not in working:
                     working.add(cond.field)
-                    ensure(cond.field, source_types.get(cond.field, T.StringType()))
+                    ensure(cond.field, output_types.get(cond.field) or source_types.get(cond.field, T.StringType()))
                 if cl.status != OK:
                     dropped += 1
                     continue
@@ -278,3 +278,22 @@ def compile_rules(
                 merged.hits.extend(seg_stages[k].hits)
         stages.append(merged)
     return RulePlan(casts, added, stages, output_types, reports, guards)
+
+
+#: Begins the name of the column that holds the last writer of another column.
+WRITER = "__by_"
+
+
+def trace_writers(plan: RulePlan) -> tuple[RulePlan, list[Assignment]]:
+    """The plan with a twin for each column that rules set: the position, in
+    the returned list, of the assignment that gave the column its value. A twin
+    is assigned under the same flags as its column, so the two cannot differ."""
+    writers: list[Assignment] = []
+    stages = []
+    for stage in plan.stages:
+        twins = [replace(a, field=WRITER + a.field, value=k) for k, a in enumerate(stage.assignments, len(writers))]
+        writers += stage.assignments
+        stages.append(replace(stage, assignments=stage.assignments + twins))
+    added = {WRITER + a.field: T.IntegerType() for a in writers}
+    traced = replace(plan, stages=stages, added=[*plan.added, *added.items()], output_types=plan.output_types | added, program=None)
+    return traced, writers

@@ -183,6 +183,14 @@ def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.coverage(applied)
 
 
+def decision_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which rule set each value of the daily run, to answer why a contract
+    got its strategy and channel. One pass: the last writer of each column is
+    carried beside its value."""
+    applied = assign_daily_detailed(prepared_contracts(spark, base_dir), _daily_routes(spark, base_dir), writers=True)
+    return applied.provenance().select("_id", "column_name", "file_name", "rule_pos", "rule", "value")
+
+
 def decision_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.decision_counts(daily_frame(spark, base_dir))
 

@@ -125,11 +125,12 @@ def _and(a, b):
     return True
 
 
-def apply(rows, doc, source, kinds, working):
+def apply(rows, doc, source, kinds, working, writers=None):
     """Apply a rule document to rows (dicts) in place; ``working`` is the set
-    of columns the table has."""
+    of columns the table has. ``writers`` takes, for each row's id and column,
+    the position and name of the last rule that set it."""
     working = set(working)
-    for rule in doc["rules"]:
+    for position, rule in enumerate(doc["rules"]):
         preds = []
         for cond in rule["conditions"]:
             if cond["field"] not in working:
@@ -154,4 +155,6 @@ def apply(rows, doc, source, kinds, working):
                     result = _and(result, p(row))
                 if result is True:
                     row[field] = value
+                    if writers is not None:
+                        writers[row["_id"], field] = (position, rule["rule"])
     return rows, working
