@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ruleweave.jobs.runs import daily_rules, run_daily
 from ruleweave.operators import reports
 from ruleweave.operators.collection import dedupe_latest, split_quarantine
+from ruleweave.operators.identity import people
 from ruleweave.operators.prepare import (
     cast_columns,
     clear_decisions,
@@ -28,7 +29,7 @@ from ruleweave.operators.routing import (
     select_treatment,
     two_way_label,
 )
-from ruleweave.queries.common import DEFAULT_VERSION, contracts, rule_documents
+from ruleweave.queries.common import DEFAULT_VERSION, contracts, rule_documents, table
 from ruleweave.queries.decisions import portfolio_frame
 from ruleweave.session import run_dir
 from ruleweave.sources.sinks import write
@@ -124,6 +125,12 @@ def distinct_debtors_by_treatment(spark: SparkSession, base_dir: str) -> DataFra
     return reports.distinct_debtors(contracts(spark, base_dir))
 
 
+def resolve_duplicate_debtors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People registered under several debtor keys, so that messages and
+    exposure can go by person instead of by key."""
+    return people(table(spark, base_dir, "debtors"))
+
+
 # Expected answers in plain SQL (DuckDB dialect) over the raw tables.
 _PINNED = "('C033', 'F037', 'F021', 'C034', 'F032', 'C035')"
 _OVERDUE = (
