@@ -15,8 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ruleweave.jobs.decisions import assign_daily_detailed, assign_initial_detailed, segment
+from ruleweave.jobs.decisions import ROUTE_COLUMN, assign_daily_detailed, assign_initial_detailed, segment
 from ruleweave.operators.collection import merge_closings
+from ruleweave.operators.history import SERIES, extend_history, history_rows, with_history
 from ruleweave.operators.joins import left_join
 from ruleweave.operators.prepare import prepare
 from ruleweave.operators.routing import DEFAULT_ROUTES, OVERDUE, TRICKLE, RouteConfig, select_treatment
@@ -148,6 +149,7 @@ def replay_days(
     version_for_day,
     cfg: RouteConfig = DEFAULT_ROUTES,
     coverage: bool = False,
+    history: bool = False,
 ) -> DataFrame:
     """Replay the daily cycle: per file day, merge that day's closing lines,
     then run the daily job on the previous day's output.
@@ -159,10 +161,15 @@ def replay_days(
     ``state_dir/coverage/day=<date>``, and a day is complete only once both
     writes committed; a day cut short between them is rerun from the previous
     day's state, which gives the same result.
+
+    With ``history`` each document carries the series of its decisions, which
+    ``replayed_history`` reads from ``state_dir``. Documents that leave on a day
+    are kept in that day's state, marked, and go no further. A ``state_dir``
+    must be resumed with the ``history`` it was begun with.
     """
     days = [r[0] for r in lines.select("fecha_archivo").distinct().orderBy("fecha_archivo").collect()]
     rules_cache: dict[str, dict[str, RuleSet]] = {}
-    state = prepare(contracts)
+    state = with_history(prepare(contracts)) if history else prepare(contracts)
     last = None
     for day in days:
         path = os.path.join(state_dir, f"day={day.isoformat()}")
@@ -171,18 +178,40 @@ def replay_days(
             last = path
             continue
         if last is not None:
-            state = spark.read.parquet(last)
+            state = _staying(spark.read.parquet(last))
         version = version_for_day(day)
         if version not in rules_cache:
             rules_cache[version] = daily_rules(documents, version)
         merged = merge_closings(state, lines.filter(F.col("fecha_archivo") == F.lit(day)))
-        applied = assign_daily_detailed(prepare(merged), rules_cache[version], cfg, hits=coverage)
-        write(applied.df, path, "parquet", "overwrite")
+        unmatched = "keep" if history else "drop"
+        applied = assign_daily_detailed(prepare(merged), rules_cache[version], cfg, unmatched=unmatched, hits=coverage, keep_route=history)
+        decided = applied.df
+        if history:
+            routed = F.col(ROUTE_COLUMN).isNotNull()
+            decided = extend_history(decided, F.lit(day), routed).withColumn(LEFT, ~routed).drop(ROUTE_COLUMN)
+        write(decided, path, "parquet", "overwrite")
         if coverage:
             daily = _coverage_from(spark, applied, applied.hit_counts()).withColumn("day", F.lit(day))
             write(daily.coalesce(1), covered, "parquet", "overwrite")
         last = path
-    return spark.read.parquet(last) if last is not None else state
+    return (_staying(spark.read.parquet(last)) if last is not None else state).drop(SERIES)
+
+
+#: Marks documents that no route took on the day of a state.
+LEFT = "__left"
+
+
+def _staying(state: DataFrame) -> DataFrame:
+    return state.where(~F.col(LEFT)).drop(LEFT) if LEFT in state.columns else state
+
+
+def replayed_history(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The decisions of a replay run with ``history``: one row per document and
+    longest series of successive replayed days with equal decisions, from the
+    last day's state and the documents that left earlier."""
+    states = spark.read.option("basePath", state_dir).parquet(os.path.join(state_dir, "day=*"))
+    last = states.agg(F.max("day")).first()[0]
+    return history_rows(states.where(F.col(LEFT) | (F.col("day") == F.lit(last))))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:

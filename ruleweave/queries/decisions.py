@@ -273,6 +273,16 @@ def daily_replay(spark: SparkSession, base_dir: str, state_dir: str | None = Non
     )
 
 
+def decision_history(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """What applied to each document on which days of the replayed period,
+    which the daily overwrite loses. With the ``state_dir`` of a run that
+    stopped, completed days are not run again."""
+    state_dir = state_dir or run_dir(spark, "decision_history")
+    lines = table(spark, base_dir, "trickle_closings")
+    runs.replay_days(spark, contracts(spark, base_dir), lines, rule_documents(spark, base_dir), state_dir, replay_version, history=True)
+    return runs.replayed_history(spark, state_dir)
+
+
 def decision_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents of today's daily run counted by (stored rule, new rule): how
     the strategy assignment moved since the last run. NULL is a value of its
