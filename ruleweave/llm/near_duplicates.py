@@ -7,11 +7,13 @@ candidates. A sparse region links documents that share ``LEAST`` values, and a
 dense one compares only those with longer common prefixes: the depth adapts to
 the region. Links are confirmed on the full shingle sets.
 
-Two passes keep the work linear in a group's size. The first compares direct
+Three steps keep the work linear in a group's size. The first compares direct
 neighbours and joins them into components. The second looks further around each
-document, at every candidate still in another component. Pairs whose signatures
-agree too rarely for the similarity, by five standard deviations, are left out
-of both.
+document, but takes only the most similar one of another component in each
+order, and is repeated while it finds links: in a large group of differing
+copies nearly all end up in one component. The third takes every candidate that
+is still in another component. Pairs whose sketches agree too rarely for the
+similarity, by five standard deviations, are left out of all three.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ TREES = 16
 DEPTH = 8
 #: Values that two neighbours share at least; a pair at 0.8 misses all 16 orders once in 100,000 times.
 LEAST = 3
-#: How far the second pass looks in each order.
+#: How far the second and third step look in each order.
 REACH = 32
 #: Slots of the filter that keeps texts without a candidate out of the shuffle; at most so many rows are broadcast.
 SLOTS = 1 << 19
@@ -40,63 +42,99 @@ VALUES = TREES * DEPTH
 MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def signature(items: np.ndarray) -> np.ndarray:
-    """The smallest 32-bit hash of the set under each of ``VALUES`` hash functions."""
-    least = np.full(VALUES, 0xFFFFFFFF, np.uint64)
+#: Each product holds two hashes, and a sketch keeps four bits of each: 256 places to estimate similarity by.
+PLACES = 2 * VALUES
+
+
+def signature(items: np.ndarray) -> tuple[bytes, bytes]:
+    """The smallest 32-bit hash of the set under each of ``VALUES`` hash
+    functions, and the sketch of the set."""
+    least = np.full((VALUES, 2), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(items), 4096):
-        hashed = (items[start : start + 4096, None] * MULTIPLIERS) >> np.uint64(32)
+        hashed = (items[start : start + 4096, None] * MULTIPLIERS).view(np.uint32).reshape(-1, VALUES, 2)
         np.minimum(least, hashed.min(axis=0), out=least)
-    return least.astype(">u4")
+    sketch = (least[:, 1] & 15) << 4 | (least[:, 0] >> 14) & 15
+    return least[:, 1].astype(">u4").tobytes(), sketch.astype(np.uint8).tobytes()
+
+
+def agreeing(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """In how many places pairs of sketches agree."""
+    differing = first ^ second
+    return ((differing & 0xF0) == 0).sum(axis=1) + ((differing & 0x0F) == 0).sum(axis=1)
+
+
+def least_agreement(similarity: float) -> float:
+    """Sets of this similarity agree in fewer places by chance once in three
+    million times (five standard deviations). Others agree in one of 16."""
+    share = similarity + (1 - similarity) / 16
+    return PLACES * share - 5 * np.sqrt(PLACES * share * (1 - share))
 
 
 def document_sets(documents: DataFrame, width: int) -> DataFrame:
     """``(id, n, digest, signature, sketch)`` per document: set size, digest of
-    the whole set, MinHash signature, and the last byte of every value of it, to
-    estimate similarity. ``documents`` has ``id`` and ``text``."""
+    the whole set, MinHash signature and sketch. ``documents`` has ``id`` and
+    ``text``."""
     def sets(batch: pa.RecordBatch) -> dict:
         found = [shingles(t, width) for t in batch.column("text").to_pylist()]
         signatures = [signature(s) for s in found]
         return {"id": batch.column("id"), "n": pa.array([len(s) for s in found], pa.int64()),
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
-                "signature": pa.array([s.tobytes() for s in signatures], pa.binary()),
-                "sketch": pa.array([s.view(np.uint8)[3::4].tobytes() for s in signatures], pa.binary())}
+                "signature": pa.array([s for s, _ in signatures], pa.binary()), "sketch": pa.array([s for _, s in signatures], pa.binary())}
 
     return map_arrow(documents.select("id", "text"), sets, "id long, n long, digest binary, signature binary, sketch binary")
 
 
-def candidates(forest: DataFrame, threshold: float, reach: int) -> DataFrame:
+#: The values that successive searches sort tree ``tree`` by, for ``k`` from 0: blocks, columns and diagonals of the signature.
+ORDERS = (f"tree * {DEPTH} + {{k}}", f"tree + {TREES} * {{k}}", f"pmod(tree + {{k}}, {TREES}) + {TREES} * {{k}}")
+
+
+def nearest(pairs: np.ndarray, agreement: np.ndarray) -> np.ndarray:
+    """For each row the pair with the greatest agreement among those it is in."""
+    ends = np.concatenate([pairs[0], pairs[1]])
+    order = np.lexsort((-np.tile(agreement, 2), ends))
+    first = order[np.flatnonzero(np.diff(ends[order], prepend=-1))]
+    return np.unique(pairs[:, first % pairs.shape[1]], axis=1)
+
+
+def candidates(forest: DataFrame, threshold: float, reach: int, order: int, nearest_only: bool = False) -> DataFrame:
     """Pairs ``(a, b)`` of documents within ``reach`` places of each other in
-    some order, with ``LEAST`` common values there, sizes and signatures that
-    allow the similarity, and different ``component`` values."""
+    some tree, with ``LEAST`` common values there, sizes and signatures that
+    allow the similarity, and different ``component`` values; or only the most
+    similar one for each document and tree."""
     ship_package()
-    surely_less = VALUES * threshold - 5 * np.sqrt(VALUES * threshold * (1 - threshold))
+    least = least_agreement(threshold)
 
     def scan(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = None
         for batch in source:
-            order = np.frombuffer(b"".join(batch.column("place").to_pylist()), np.uint8).reshape(-1, 1 + 4 * DEPTH)
-            columns = [order, np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, VALUES)]
+            place = np.frombuffer(b"".join(batch.column("place").to_pylist()), np.uint8).reshape(-1, 1 + 4 * DEPTH)
+            columns = [place, np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, VALUES)]
             columns += [batch.column(c).to_numpy() for c in ("id", "n", "component")]
             if carried is not None:
                 columns = [np.concatenate(pair) for pair in zip(carried, columns)]
             carried = [c[-reach:] for c in columns]
-            order, marks, ids, sizes, component = columns
+            place, marks, ids, sizes, component = columns
             shared = 1 + 4 * LEAST
-            found = []
+            found, agreements = [], []
             for step in range(1, min(reach, len(ids) - 1) + 1):
-                a = np.flatnonzero((order[:-step, :shared] == order[step:, :shared]).all(axis=1)
+                a = np.flatnonzero((place[:-step, :shared] == place[step:, :shared]).all(axis=1)
                                    & (component[:-step] != component[step:])
                                    & (np.minimum(sizes[:-step], sizes[step:]) >= threshold * np.maximum(sizes[:-step], sizes[step:])))
                 if len(a):
-                    a = a[(marks[a] == marks[a + step]).sum(axis=1) >= surely_less]
-                    found.append(np.stack([np.minimum(ids[a], ids[a + step]), np.maximum(ids[a], ids[a + step])]))
-            if found:
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+                    agreement = agreeing(marks[a], marks[a + step])
+                    a, agreement = a[agreement >= least], agreement[agreement >= least]
+                    found.append(np.stack([a, a + step]))
+                    agreements.append(agreement)
+            if sum(map(len, agreements)):
+                pairs = np.concatenate(found, axis=1)
+                if nearest_only:
+                    pairs = nearest(pairs, np.concatenate(agreements))
+                pairs = np.unique(np.sort(ids[pairs], axis=0), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     trees = forest.select("id", "n", "component", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    placed = trees.select("id", "n", "component", "sketch", F.expr(
-        f"concat(unhex(lpad(hex(tree), 2, '0')), substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH}))").alias("place"))
+    values = ", ".join(f"substring(signature, 4 * ({ORDERS[order].format(k=k)}) + 1, 4)" for k in range(DEPTH))
+    placed = trees.select("id", "n", "component", "sketch", F.expr(f"concat(unhex(lpad(hex(tree), 2, '0')), {values})").alias("place"))
     return placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id").mapInArrow(scan, "a long, b long").distinct()
 
 
@@ -140,13 +178,27 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     distinct_sets = with_words.join(equal.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
     texts = texts.where("id IS NOT NULL")
-    near = candidates(distinct_sets.withColumn("component", F.col("id")), percent / 100, 1)
-    links = saved(confirmed(saved(near, "neighbours"), texts, width, percent), "near_links")
-    joined = saved(components(links), "near_components")
-    further = distinct_sets.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    wider = candidates(further, percent / 100, REACH)
-    more = saved(confirmed(saved(wider, "neighbours"), texts, width, percent), "near_links")
-    groups = components(links.unionByName(more))
+    searches, links = 0, None
+
+    def search(forest: DataFrame, reach: int, nearest_only: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Candidates in the next order, and the links among them."""
+        nonlocal searches, links
+        near = saved(candidates(forest, percent / 100, reach, searches % len(ORDERS), nearest_only), "neighbours")
+        found = saved(confirmed(near, texts, width, percent), "near_links")
+        links, searches = found if links is None else links.unionByName(found), searches + 1
+        return near, found
+
+    def grouped(forest: DataFrame) -> DataFrame:
+        known = saved(components(links), "near_components")
+        return forest.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    search(distinct_sets.withColumn("component", F.col("id")), 1)
+    active, found = distinct_sets, links
+    while not found.isEmpty():
+        near, found = search(grouped(active), REACH, nearest_only=True)
+        active = distinct_sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    search(grouped(distinct_sets), REACH)
+    groups = components(links)
 
     of_set = equal.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
