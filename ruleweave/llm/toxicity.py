@@ -135,7 +135,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = LABELLED,
 
 
 def keep_harmless(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """The documents that ``toxicity`` does not predict as toxic, with all their columns."""
+    """The documents that ``toxicity`` does not predict as toxic, with all
+    their columns. A model that has learned no word rejects nothing."""
+    if not model.weights.any():
+        return documents
     return keep_where(documents, text_column, lambda texts: np.array([model.score(t) < 0.5 for t in texts], bool))
 
 

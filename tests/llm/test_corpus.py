@@ -202,7 +202,8 @@ def test_toxicity_ignores_group_names(spark):
     held_out = [r["predicted"] == int(r["doc_id"] % 3 == 0) for r in rows if r["doc_id"] < 240 and r["doc_id"] % 4 == 0]
     assert sum(held_out) >= 0.85 * len(held_out)
     assert all(r["predicted"] == 0 for r in rows if r["doc_id"] >= 900)
-    assert toxicity.fit_toxicity(documents(spark, texts), labels.limit(0)).score("x") == 0.5
+    untrained = toxicity.fit_toxicity(documents(spark, texts), labels.limit(0))
+    assert untrained.score("x") == 0.5 and toxicity.keep_harmless(documents(spark, texts), untrained).count() == len(texts)
 
 
 def test_language_model_counts_and_held_out_texts(corpus, spark, empty):
