@@ -10,7 +10,7 @@ the region. Links are confirmed on the full shingle sets.
 Three steps keep the work linear in a group's size. The first compares direct
 neighbours and joins them into components. The second looks further around each
 document, but takes only the most similar one of another component in each
-order, and is repeated while it finds links: in a large group of differing
+order, and is repeated while that is fruitful: in a large group of differing
 copies nearly all end up in one component. The third takes every candidate that
 is still in another component. Pairs whose sketches agree too rarely for the
 similarity, by five standard deviations, are left out of all three.
@@ -178,27 +178,31 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     distinct_sets = with_words.join(equal.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
     texts = texts.where("id IS NOT NULL")
-    searches, links = 0, None
-
-    def search(forest: DataFrame, reach: int, nearest_only: bool = False) -> tuple[DataFrame, DataFrame]:
-        """Candidates in the next order, and the links among them."""
-        nonlocal searches, links
-        near = saved(candidates(forest, percent / 100, reach, searches % len(ORDERS), nearest_only), "neighbours")
+    alone = distinct_sets.withColumn("component", F.col("id"))
+    links = groups = None
+
+    def search(forest: DataFrame, reach: int, order: int, nearest_only: bool = False) -> tuple[DataFrame, int, int]:
+        """Search one order, and join what new links connect. Returns the
+        candidates, and how many there were and how many were linked."""
+        nonlocal links, groups
+        near = saved(candidates(forest, percent / 100, reach, order, nearest_only), "neighbours")
         found = saved(confirmed(near, texts, width, percent), "near_links")
-        links, searches = found if links is None else links.unionByName(found), searches + 1
-        return near, found
-
-    def grouped(forest: DataFrame) -> DataFrame:
-        known = saved(components(links), "near_components")
-        return forest.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-    search(distinct_sets.withColumn("component", F.col("id")), 1)
-    active, found = distinct_sets, links
-    while not found.isEmpty():
-        near, found = search(grouped(active), REACH, nearest_only=True)
+        n = found.count()
+        if n or groups is None:
+            links = found if links is None else links.unionByName(found)
+            groups = saved(components(links), "near_components")
+        return near, near.count(), n
+
+    def apart(forest: DataFrame) -> DataFrame:
+        return forest.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    search(alone, 1, 0)
+    active, order, fruitful = distinct_sets, 1, True
+    while fruitful:  # one candidate in a hundred is linked; the last search finds what is left
+        near, tried, linked = search(apart(active), REACH, order % len(ORDERS), nearest_only=True)
         active = distinct_sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-    search(grouped(distinct_sets), REACH)
-    groups = components(links)
+        order, fruitful = order + 1, 100 * linked > tried
+    search(apart(distinct_sets), REACH, order % len(ORDERS))
 
     of_set = equal.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
