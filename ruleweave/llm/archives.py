@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ruleweave.llm.text import saved
 from ruleweave.session import ship_package
 
 ARC_FIELDS = {
@@ -25,6 +26,8 @@ ARC_FIELDS = {
 }
 #: Payloads with fewer bytes are stored again rather than referred to.
 LEAST_SHARED = 100
+#: Records read from WARC files leave a task in batches of about this many bytes.
+BATCH_BYTES = 16_000_000
 RECORD_SQL = ("record_id string, url string, ip string, date string, type string, content_type string, "
               "head binary, payload binary, payload_digest string")
 
@@ -92,14 +95,17 @@ def convert(archives: DataFrame) -> DataFrame:
 def refer_to_first(records: DataFrame, order: str) -> DataFrame:
     """Turn responses that repeat a payload of ``LEAST_SHARED`` bytes or more
     into revisits of the one with the smallest ``order``. Adds ``refers_to``
-    (its ``record_id``) and ``refers_to_order``; both NULL for the others."""
+    (its ``record_id``) and ``refers_to_order``; both NULL for the others.
+
+    Repeats are found by digests alone. Payloads only move by their record's
+    identifier, so a page that is stored everywhere doesn't meet in one task."""
     shared = (F.col("type") == "response") & (F.octet_length("payload") >= LEAST_SHARED)
-    first = (records.where(shared).groupBy("payload_digest").agg(F.min(F.struct(order, "record_id")).alias("first"), F.count("*").alias("times"))
+    digests = saved(records.where(shared).select("record_id", "payload_digest", F.col(order).alias("place")), "payload_digests")
+    first = (digests.groupBy("payload_digest").agg(F.min(F.struct("place", "record_id")).alias("first"), F.count("*").alias("times"))
              .where("times > 1").select("payload_digest", "first"))
-    again = shared & (F.col("first.record_id") != F.col("record_id"))
-    return records.join(first, "payload_digest", "left").withColumns({
-        "type": F.when(again, "revisit").otherwise(F.col("type")), "refers_to": F.when(again, F.col("first.record_id")),
-        "refers_to_order": F.when(again, F.col(f"first.{order}"))}).drop("first")
+    again = digests.join(first, "payload_digest").where("first.record_id <> record_id").select(
+        "record_id", F.col("first.record_id").alias("refers_to"), F.col("first.place").alias("refers_to_order")).dropDuplicates(["record_id"])
+    return records.join(again, "record_id", "left").withColumn("type", F.when(F.col("refers_to").isNotNull(), "revisit").otherwise(F.col("type")))
 
 
 def write_warc(records: DataFrame, path: str, per_file: int = 20_000) -> None:
@@ -122,16 +128,24 @@ def write_warc(records: DataFrame, path: str, per_file: int = 20_000) -> None:
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (lower-case names) and block of each record in a WARC file."""
-    at = 0
-    view = zlib.decompress(content, 47) if content[:2] == b"\x1f\x8b" else content
-    while at < len(view):
-        end = view.index(b"\r\n\r\n", at)
-        lines = view[at:end].decode("utf-8", "replace").split("\r\n")
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-        start = end + 4
-        yield fields, view[start : start + int(fields["content-length"])]
-        at = start + int(fields["content-length"]) + 4
+    """Header fields (lower-case names) and block of each record in a WARC
+    file, plain or gzipped. Most archives have a gzip member for each record;
+    they are unpacked one after the other, never the whole file at once. A file
+    that ends inside a record raises ``ValueError``."""
+    packed = content[:2] == b"\x1f\x8b"
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if packed else io.BytesIO(content)
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        fields = {}
+        while line := stream.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.lower()] = value.strip()
+        length = int(fields["content-length"])
+        block = stream.read(length)
+        if len(block) < length:
+            raise ValueError(f"the WARC file ends inside record {fields.get('warc-record-id')}")
+        yield fields, block
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -147,16 +161,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
         for batch in source:
             for content in batch.column("content"):
-                rows = []
+                rows, size = [], 0
                 for fields, block in warc_records(content.as_py()):
                     http = "application/http" in fields.get("content-type", "")
                     top, gap, rest = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
                     rows.append((*((fields.get(n) or "").strip("<>").removeprefix("sha256:") or None for n in names), top + gap, rest))
-                    if len(rows) == 500:
+                    size += len(block)
+                    if len(rows) == 500 or size >= BATCH_BYTES:
                         yield batch_of(rows)
-                        rows = []
+                        rows, size = [], 0
                 if rows:
                     yield batch_of(rows)
 
     schema = ", ".join(f"{c} {'string' if k < 6 else 'binary'}" for k, c in enumerate(columns))
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.txt*").load(path).select("content").mapInArrow(read, schema)
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,txt.gz,warc,warc.gz}").load(path).select("content").mapInArrow(read, schema)

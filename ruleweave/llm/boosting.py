@@ -17,7 +17,9 @@ class BoostedTrees:
 
     def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
         shares = np.linspace(0, 1, self.cuts + 2)[1:-1]
-        cuts = [np.unique(np.quantile(column, shares)) for column in rows.T]
+        kinds = [np.unique(column) for column in rows.T]
+        # Each of a few values gets a cut of its own, so that a rare one is not lost between quantiles.
+        cuts = [kind[1:] if 1 < len(kind) <= self.cuts else np.unique(np.quantile(column, shares)) for kind, column in zip(kinds, rows.T)]
         places = [np.searchsorted(cut, column, side="right") for cut, column in zip(cuts, rows.T)]
         logit = np.zeros(len(rows))
         for tree in range(self.trees):

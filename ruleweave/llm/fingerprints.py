@@ -1,11 +1,12 @@
 """Document fingerprints by consistent weighted sampling, in SQL functions only.
 
-A document is a set of words weighted by how often each occurs. Each of the
-``SAMPLES`` samples is drawn from all of them: every word has a hash for each
-level from 1 to its weight, and the word and level with the least hash win. Two
-documents keep the same word at the same level with a probability equal to the
-generalised Jaccard similarity of their weights: the sum of the smaller weights
-over the sum of the larger ones.
+A document is a set of words with positive weights; for texts, a word's weight
+is how often it occurs. For each of the ``SAMPLES`` samples every word has two
+gamma-distributed numbers and a uniform one, the same in every document. They
+round the word's weight down to a step and give that step a rank; the word and
+step with the least rank are the sample. Two documents have the same sample
+with a probability equal to the generalised Jaccard similarity of their
+weights: the sum of the smaller weights over the sum of the larger ones.
 """
 
 from __future__ import annotations
@@ -15,21 +16,46 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ruleweave.llm.text import saved
 
 SAMPLES = 64
+#: Samples that are drawn in one row. With more, the generated code grows too large to be compiled.
+AT_ONCE = 8
 #: Characters of a sample in a fingerprint; all are zeros for a text without words.
 WIDTH = 4
 WORD_GAP = r"[ \t\n\x0B\f\r]+"
 
 
+def uniform(bits: str, count: int) -> str:
+    """A number between 0 and 1, both excluded, from ``count`` random bits."""
+    return f"(({bits} & {(1 << count) - 1}L) + 0.5D) / {1 << count}D"
+
+
+def weighted_fingerprints(weighted: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``fingerprint`` of each set of words: ``weighted`` has one
+    row per ``keys`` and ``word`` (a 64-bit hash) with its ``weight``. Words
+    whose weight is not above 0 don't count."""
+    seeded = weighted.where("weight > 0").select(
+        *keys, "word", F.log("weight").alias("size"), F.explode(F.expr(f"sequence(0, {SAMPLES - 1}, {AT_ONCE})")).alias("sample"))
+    ranks = []
+    for k in range(AT_ONCE):
+        one, two = f"xxhash64(word, sample + {k})", f"xxhash64(sample + {k}, word)"
+        # The product of two uniform numbers has a logarithm that is gamma-distributed with shape 2.
+        width = f"-ln({uniform(one, 21)} * {uniform(f'shiftrightunsigned({one}, 21)', 21)})"
+        height = f"-ln({uniform(two, 32)} * {uniform(f'shiftrightunsigned({two}, 32)', 32)})"
+        shift = uniform(f"shiftrightunsigned({one}, 42)", 22)
+        step = f"floor(size / ({width}) + {shift})"
+        rank = f"ln({height}) - ({width}) * ({step} - {shift} + 1)"
+        # Ranks lie between -100 and 100. The last 16 bits name the word and its step.
+        ranks.append(F.min(F.expr(f"shiftleft(cast(({rank} + 128) * {1 << 39}D as long), 16) | (xxhash64({one}, {step}) & 65535L)")))
+    least = seeded.groupBy(*keys, "sample").agg(F.array(*ranks).alias("least"))
+    written = F.expr(f"array_join(transform(least, x -> lpad(hex((x & 65535L) % 65535L + 1), {WIDTH}, '0')), '')")
+    parts = least.select(*keys, F.struct("sample", F.lower(written).alias("text")).alias("part"))
+    return parts.groupBy(*keys).agg(F.array_join(F.sort_array(F.collect_list("part"))["text"], "").alias("fingerprint"))
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text_column: str) -> DataFrame:
     """``keys`` and ``fingerprint`` for each text that has a word. The keys
     must tell the texts apart; no shuffle is needed where they are together."""
     words = texts.select(*keys, F.explode(F.split(text_column, WORD_GAP)).alias("word")).where("word <> ''")
-    weighted = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count("*").alias("weight"))
-    levels = weighted.select(*keys, "word", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("level"))
-    hashed = levels.select(*keys, F.xxhash64("word", "level").alias("hash"))
-    least = hashed.groupBy(*keys).agg(F.array(*[F.min(F.xxhash64(F.lit(k), "hash")) for k in range(SAMPLES)]).alias("least"))
-    written = F.expr(f"array_join(transform(least, h -> lpad(hex(pmod(h, 65535L) + 1), {WIDTH}, '0')), '')")
-    return least.select(*keys, F.lower(written).alias("fingerprint"))
+    return weighted_fingerprints(words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count("*").alias("weight")), keys)
 
 
 def likeness(first: str, second: str) -> Column:

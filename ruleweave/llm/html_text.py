@@ -21,31 +21,37 @@ from ruleweave.llm.boosting import BoostedTrees
 from ruleweave.llm.text import map_arrow
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mpadded mphantom mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics annotation "
+                   "button canvas datalist iframe noscript object script select svg template textarea".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of a page's text.
-UNSEEN = frozenset("button canvas datalist dialog form head iframe input math noscript object script select style svg template textarea title".split())
+UNSEEN = frozenset("annotation button canvas datalist dialog iframe noscript object script select style svg template textarea title".split())
+#: What may stand in a page's head; anything else ends it.
+HEAD = frozenset("base link meta noscript object script style template title".split())
+#: What people fill in or press.
+FIELDS = frozenset("button input select textarea".split())
 #: Elements that end an open one of the same group.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table body".split())
 TAGS = (("p", "pre", "blockquote"), ("h1", "h2", "h3", "h4", "h5", "h6"), ("li", "dd", "dt"), ("ul", "ol", "dl"), ("article", "main"),
-        ("nav", "menu"), ("header",), ("footer",), ("aside",), ("table", "tr", "td", "th"), ("figure", "figcaption"))
+        ("nav", "menu"), ("header",), ("footer",), ("aside",), ("form",), ("table", "tr", "td", "th"), ("figure", "figcaption"))
 KINDS = {tag: k for k, group in enumerate(TAGS) for tag in group}
 #: Words that web designers put in ``class`` and ``id`` of an article, and of what surrounds it.
 ARTICLE_WORDS = frozenset("article body content entry main page post story text".split())
 OTHER_WORDS = frozenset("ad ads advert advertisement alert author banner bar bottom breadcrumb breadcrumbs byline comment comments consent cookie cookies "
-                        "copyright disqus discussion footer form gdpr header legal links login masthead menu meta modal nav navbar navigation newsletter notice "
+                        "copyright disqus discussion footer gdpr header legal links login masthead menu meta modal nav navbar navigation newsletter notice "
                         "notification pagination pager popup privacy promo recommended related replies reply respond search share sharing sidebar sidebar1 signup "
                         "social sponsor sponsored subscribe tags teaser toolbar top tracking widget".split())
 WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+|\d+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "depth", "words", "chars", "links", "marks", "tags", "children", "order")
+    __slots__ = ("tag", "parent", "depth", "words", "chars", "links", "marks", "fields", "tags", "children", "order")
 
     def __init__(self, tag: str, parent: int, depth: int, words: list[str]):
         self.tag, self.parent, self.depth, self.words = tag, parent, depth, words
-        self.chars = self.links = self.marks = 0
+        self.chars = self.links = self.marks = self.fields = 0
         self.tags, self.children, self.order = 1, 0, 0
 
 
@@ -67,6 +73,9 @@ class Page(HTMLParser):
         return end  # line numbers are of no use here
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD:
+            self._close("head")
+        self.nodes[self.open[-1][1]].fields += tag in FIELDS
         if tag in EMPTY:
             if tag == "br" and not self.fresh:
                 self.runs[-1][1].append(" ")
@@ -87,7 +96,9 @@ class Page(HTMLParser):
         self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
-        self.handle_starttag(tag, attributes)  # a slash closes no HTML element that can have content
+        self.handle_starttag(tag, attributes)
+        if tag in ("svg", "math"):  # a slash closes no HTML element that can have content
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if any(name == tag for name, _ in reversed(self.open[1:])):
@@ -134,21 +145,24 @@ def features(nodes: list[Node]) -> np.ndarray:
         parent.chars += x.chars
         parent.links += x.links
         parent.marks += x.marks
+        parent.fields += x.fields
         parent.tags += x.tags
-    above = [(0, 0, 0, 0, 0, 0, 0)]
+    above = [(0,) * 8]
     for k, x in enumerate(nodes[1:], 1):
+        if x.tag == "form" and 2 * x.tags > nodes[0].tags:
+            kinds[k] = -1  # a form around most of the page is only a frame
         o, g, *sections = above[x.parent]
-        if 4 <= kinds[k] < 9:
+        if 4 <= kinds[k] < 10:
             sections[kinds[k] - 4] += 1
         above.append((o + other[k], g + good[k], *sections))
-    table = np.array([(x.chars, x.links, x.marks, x.tags, x.depth, x.order, nodes[x.parent].children, nodes[x.parent].chars - own[x.parent]) for x in nodes], float)
-    chars, links, marks, tags, depth, order, siblings, around = table.T
+    table = np.array([(x.chars, x.links, x.marks, x.tags, x.depth, x.order, nodes[x.parent].children, nodes[x.parent].chars - own[x.parent], x.fields) for x in nodes], float)
+    chars, links, marks, tags, depth, order, siblings, around, fields = table.T
     mean = around / np.maximum(1, siblings)
     one_kind = np.zeros((len(nodes), len(TAGS) + 1))
     one_kind[np.arange(len(nodes)), kinds] = 1
     return np.column_stack([
         np.log1p(own), np.log1p(chars), chars / max(1.0, chars[0]), links / np.maximum(1, chars), marks / np.maximum(1, chars), chars / tags,
-        depth, order, siblings, np.log1p(mean), chars / np.maximum(1, mean), other, good, above, one_kind])
+        np.log(tags), tags / tags[0], fields, fields / (chars + 1), depth, order, siblings, np.log1p(mean), chars / np.maximum(1, mean), other, good, above, one_kind])
 
 
 def decode(nodes: list[Node], logits: np.ndarray) -> list[bool]:
@@ -202,6 +216,11 @@ def sample_page(source: random.Random) -> tuple[str, str]:
                      named("div", ("sidebar", "related-posts", "widget", "newsletter", "social-share", "author-bio"), inside),
                      named("div", ("cookie-notice", "cookie-banner", "notice", "consent", "alert"), inside)))
 
+    def form() -> str:
+        label = words(1, 4, "-")
+        asked = pick((f"<label>{label}</label>", f"<p>{label}</p>", f"<p>{label}</p><p>{words(1, 12, '-')}</p>", label))
+        return named("form", ("search", "signup", "contact"), asked + pick(("", "<input>", "<input><button>-Go</button>", "<input><input><textarea></textarea>")))
+
     def comments() -> str:
         replies = "".join(named("div", ("comment", "reply"), f"<p>{words(2, 60, '-')}</p>") for _ in range(source.randint(1, 6)))
         return named(pick(("section", "div")), ("comments", "discussion", "comment-list", "replies"), pick(("", "<h2>-Comments</h2>")) + replies)
@@ -212,9 +231,11 @@ def sample_page(source: random.Random) -> tuple[str, str]:
                                                   '<p><a href="/x">{}</a></p>', "<table><tr><td>{}</td></tr></table>")).format(words(1, pick((6, 30, 120)), "+")))
         if chance() < 0.08:
             blocks.append(other())
+        if chance() < 0.1:
+            blocks.append(form())
     if chance() < 0.2:
         blocks.append(comments())
-    article = named(pick(("article", "article", "main", "div", "div", "section")), ("content", "article-body", "post", "entry-content", "story", "main-text"), "".join(blocks))
+    article = named(pick(("article", "article", "main", "div", "div", "section")), ("content", "article-body", "post", "entry-content", "story", "main-text", "column", "inner"), "".join(blocks))
     if chance() < 0.3:
         article = named(pick(("div", "main")), ("main", "page", "container", "wrapper"), article)
     top = named("nav", ("menu", "nav"), links(source.randint(2, 9))) if chance() < 0.7 else named("div", ("menu", "navbar", "top-nav", "breadcrumbs"), links(source.randint(2, 9)))
@@ -222,25 +243,28 @@ def sample_page(source: random.Random) -> tuple[str, str]:
         top = pick((named("header", ("header", "masthead"), f"<p>{words(1, 12, '-')}</p>" + top), named("div", ("header", "site-header"), words(1, 9, "-")) + top))
     end = named(pick(("footer", "footer", "div")), ("footer", "site-footer", "copyright"), pick(("{}", "<p>{}</p>", "<p>{}</p>" + links(3))).format(words(2, 30, "-")))
     parts = [top] + [other() for _ in range(source.choice((0, 1, 1, 2)))] + [article] + [comments()] * (chance() < 0.25) + [other() for _ in range(source.choice((0, 0, 1, 2)))] + [end]
+    if chance() < 0.3:
+        parts.insert(source.randint(0, len(parts)), form())
+    if chance() < 0.2:  # some frameworks put the whole page into one form
+        parts = [pick(("<form>", '<form id="aspnetForm">', '<form id="form1"><input>')), *parts, "</form>"]
     return "<html><body>" + "".join(parts) + "</body></html>"
 
 
 def train_on_layouts(pages: int = 800, seed: int = 2) -> BoostedTrees:
     """Fit the classifier on invented pages, as no page comes with labels. A
-    node belongs to the article if most text below it does."""
+    node is kept if any text below it belongs to the article."""
     source = random.Random(seed)
     rows, labels = [], []
     for _ in range(pages):
         page = Page(sample_page(source))
-        balance = np.zeros(len(page.nodes))
+        kept = np.zeros(len(page.nodes))
         for node, parts in page.runs:
-            text = "".join(parts).strip()
-            balance[node] += len(text) * (1 if text.startswith("+") else -1)
+            kept[node] = max(kept[node], "".join(parts).lstrip().startswith("+"))
         for k in range(len(page.nodes) - 1, 0, -1):
-            balance[page.nodes[k].parent] += max(0.0, balance[k]) if balance[page.nodes[k].parent] > 0 else balance[k]
+            kept[page.nodes[k].parent] = max(kept[page.nodes[k].parent], kept[k])
         rows.append(features(page.nodes))
-        labels.append(balance > 0)
-    return BoostedTrees().fit(np.concatenate(rows), np.concatenate(labels).astype(float))
+        labels.append(kept)
+    return BoostedTrees().fit(np.concatenate(rows), np.concatenate(labels))
 
 
 def extract_text(pages: DataFrame, model: BoostedTrees, *, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ruleweave.llm.text import saved
+from ruleweave.llm.text import saved, slices_by_size
 from ruleweave.session import ship_package
 
 #: Units in all, those that are one frequent word, and the length of their vectors.
@@ -88,7 +88,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
     """``(hash, unit, count)`` of every token in ``documents``; ``unit`` is the
     one it has if it is not frequent."""
     def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in slices_by_size(source, "text"):
             tokens, _ = batch_words(batch.column("text"))
             words = tokens.dictionary.to_pylist()
             yield pa.RecordBatch.from_pydict({"hash": hashed(words), "unit": shared_units(words).astype(np.int32),
@@ -203,7 +203,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     share = (vocabulary.tokens + 1) / (vocabulary.tokens + 1).sum()
 
     def learned(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = learn_texts((batch.column("text") for batch in source), vocabulary, share)
+        model = learn_texts((batch.column("text") for batch in slices_by_size(source, "text")), vocabulary, share)
         if model:
             rows = model.weights.reshape(3 * UNITS, SIZE + 1)
             yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(rows)), pa.int32()), "vector": rows.tolist()})
@@ -237,7 +237,7 @@ def score(documents: DataFrame, training: Column, *, id_column: str = "doc_id",
 
     def scored(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = LogBilinear(share, weights).log10_table()
-        for batch in source:
+        for batch in slices_by_size(source, "text"):
             tokens, of = batch_words(batch.column("text"))
             words, which = tokens.dictionary.to_pylist(), tokens.indices.to_numpy()
             hashes = hashed(words)

@@ -141,6 +141,20 @@ def test_fingerprints_weigh_a_very_frequent_word(spark):
     assert pair.select(fingerprints.likeness("a", "b")).first()[0] < 0.25  # 64 / 1063 is exact
 
 
+def test_fingerprints_take_fractional_weights(spark):
+    source = random.Random(8)
+    sets = [{w: source.choice((0.0, 0.25, 0.5, 1.0, 2.5, 40.0)) for w in range(60)} for _ in range(40)]
+    rows = [(k, w, weight) for k, weights in enumerate(sets) for w, weight in weights.items()]
+    weighted = spark.createDataFrame(rows, "k int, w long, weight double").select("k", F.xxhash64("w").alias("word"), "weight")
+    marks = {r["k"]: r["fingerprint"] for r in fingerprints.weighted_fingerprints(weighted, ["k"]).collect()}
+    pairs = spark.createDataFrame([(a, b, marks[a], marks[b]) for a in marks for b in marks if a < b], "i int, j int, a string, b string")
+    errors = []
+    for r in pairs.select("i", "j", fingerprints.likeness("a", "b").alias("near")).collect():
+        both = [(sets[r["i"]][w], sets[r["j"]][w]) for w in range(60)]
+        errors.append(r["near"] - sum(map(min, both)) / sum(map(max, both)))
+    assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.08  # 64 samples err by 0.06 at most
+
+
 def test_archives_keep_payloads_and_refer_to_the_first(spark, tmp_path):
     version = b"2 0 test\nmade up for the test"  # version 2 headers have ten fields
     pages = [b"same" * 40, b"", b"same" * 40, b"short", b"short", b"a\r\n\r\nWARC/1.1\r\n\xff" * 9]
@@ -161,6 +175,18 @@ def test_archives_keep_payloads_and_refer_to_the_first(spark, tmp_path):
         list(archives.arc_records(b"".join(parts)[:-30]))
 
 
+def test_warc_files_with_a_gzip_member_for_each_record(spark, tmp_path):
+    # Records made up for the test, as crawlers write them.
+    blocks = [b"first", b"", b"\r\n\r\nWARC/1.1\r\n", b"x" * 100_000]
+    members = [b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (k, len(b), b) for k, b in enumerate(blocks)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    (tmp_path / "b.warc").write_bytes(b"".join(members))
+    found = Counter((r["record_id"], bytes(r["payload"])) for r in archives.read_warc(spark, str(tmp_path)).collect())
+    assert found == {(f"urn:{k}", b): 2 for k, b in enumerate(blocks)}
+    with pytest.raises(ValueError):
+        list(archives.warc_records(members[0][:-6]))
+
+
 def test_shards_are_contiguous_and_balanced(corpus, empty, spark):
     frame, texts = corpus
     many = documents(spark, texts + [(100 + k, prose(k % 40, 30)) for k in range(400)])
@@ -255,3 +281,19 @@ def test_main_text_of_pages(spark):
         page = html_text.sample_page(source)
         blocks = (" ".join("".join(parts).split()) for _, parts in html_text.Page(page).runs)
         assert html_text.main_texts([page], model)[0] == "\n".join(b for b in blocks if b.startswith("+"))
+
+
+def test_pages_with_unusual_markup():
+    model = html_text.train_on_layouts()
+    story = "<h1>Tides</h1><p>The sea rises twice a day, and falls as often.</p><p>The moon pulls the water, so the time shifts by an hour.</p>"
+    text = "Tides\nThe sea rises twice a day, and falls as often.\nThe moon pulls the water, so the time shifts by an hour."
+    menu, end = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/a'>About</a></li></ul></nav>", "<footer><p>All rights reserved.</p></footer>"
+    pages = {
+        "no end of head": f"<html><head><title>T</title><meta charset='utf-8'><body>{menu}<article>{story}</article>{end}</body></html>",
+        "a form around the page": f"<html><body><form id='aspnetForm'><input type='hidden'>{menu}<div class='content'>{story}</div>{end}</form></body></html>",
+        "a form in the article": f"<html><body>{menu}<article>{story}<form><label>Your address</label><input><button>Send</button></form></article>{end}</body></html>",
+        "a script in a paragraph": f"<body>{menu}<article>{story.replace('twice', '<script>x</script><svg/>twice')}</article>{end}",
+    }
+    assert dict(zip(pages, html_text.main_texts(list(pages.values()), model))) == dict.fromkeys(pages, text)
+    formula = f"<body>{menu}<article>{story}<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>{end}"
+    assert html_text.main_texts([formula], model) == [text + "\nSo a=2 holds."]
