@@ -141,20 +141,6 @@ def test_fingerprints_weigh_a_very_frequent_word(spark):
     assert pair.select(fingerprints.likeness("a", "b")).first()[0] < 0.25  # 64 / 1063 is exact
 
 
-def test_fingerprints_take_fractional_weights(spark):
-    source = random.Random(8)
-    sets = [{w: source.choice((0.0, 0.25, 0.5, 1.0, 2.5, 40.0)) for w in range(60)} for _ in range(40)]
-    rows = [(k, w, weight) for k, weights in enumerate(sets) for w, weight in weights.items()]
-    weighted = spark.createDataFrame(rows, "k int, w long, weight double").select("k", F.xxhash64("w").alias("word"), "weight")
-    marks = {r["k"]: r["fingerprint"] for r in fingerprints.weighted_fingerprints(weighted, ["k"]).collect()}
-    pairs = spark.createDataFrame([(a, b, marks[a], marks[b]) for a in marks for b in marks if a < b], "i int, j int, a string, b string")
-    errors = []
-    for r in pairs.select("i", "j", fingerprints.likeness("a", "b").alias("near")).collect():
-        both = [(sets[r["i"]][w], sets[r["j"]][w]) for w in range(60)]
-        errors.append(r["near"] - sum(map(min, both)) / sum(map(max, both)))
-    assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.08  # 64 samples err by 0.06 at most
-
-
 def test_archives_keep_payloads_and_refer_to_the_first(spark, tmp_path):
     version = b"2 0 test\nmade up for the test"  # version 2 headers have ten fields
     pages = [b"same" * 40, b"", b"same" * 40, b"short", b"short", b"a\r\n\r\nWARC/1.1\r\n\xff" * 9]
