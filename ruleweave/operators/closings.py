@@ -80,3 +80,24 @@ def cure_rates(contracts: DataFrame, closed: DataFrame) -> DataFrame:
         F.avg(days - F.col("dias_vencidos_inicial")).alias("mean_change"))
     rate = F.when(F.col("n_followed") > 0, F.col("n_cured") / F.col("n_followed"))
     return counted.select("Sub_estrategia", "Canal", "n_contracts", "n_followed", "n_cured", rate.alias("cure_rate"), "mean_change")
+
+
+def vintages(closed: DataFrame, ledger: DataFrame, late_after: float = 30) -> DataFrame:
+    """How much of each month's lending is late as it ages: one row per
+    ``cohort`` (the first day of the month of disbursement) and
+    ``months_on_book``, with contracts and ledger amounts, all and late ones.
+
+    A contract counts once per calendar month, by its last closing there that
+    has a number of days; it is late above ``late_after`` days. Contracts
+    without a ledger row or a day of disbursement are left out. Each contract
+    has few rows per month, so both sides are reduced before they are joined.
+    """
+    known = closed.where("days IS NOT NULL AND NOT isnan(days)")
+    monthly = known.groupBy("contract", F.trunc("closed_on", "month").alias("month")).agg(F.max(F.struct("closed_on", "days"))["days"].alias("days"))
+    lent = ledger.where("fecha_disposicion IS NOT NULL").select(
+        F.col("id_contrato").alias("contract"), F.trunc("fecha_disposicion", "month").alias("cohort"), F.col("total_contrato").alias("total"))
+    age = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    late = F.col("days") > late_after
+    counted = monthly.join(lent, "contract").groupBy("cohort", age.cast("int").alias("months_on_book")).agg(
+        F.count(F.lit(1)).alias("n_contracts"), F.count_if(late).alias("n_late"), F.sum("total").alias("amount"), F.sum(F.when(late, F.col("total"))).alias("late_amount"))
+    return counted.select("cohort", "months_on_book", "n_contracts", "n_late", (F.col("n_late") / F.col("n_contracts")).alias("late_rate"), "amount", "late_amount")

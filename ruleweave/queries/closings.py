@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ruleweave.operators.closings import closings, cure_rates, roll_rates
+from ruleweave.operators.closings import closings, cure_rates, roll_rates, vintages
 from ruleweave.queries.common import contracts, table
 from ruleweave.session import table_path
 from ruleweave.sources.documents import TRICKLE_SCHEMA, read
@@ -26,6 +26,12 @@ def strategy_cure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return cure_rates(contracts(spark, base_dir), _closings(spark, base_dir))
 
 
+def vintage_curves(spark: SparkSession, base_dir: str, late_after: float = 30) -> DataFrame:
+    """Which months' lending goes bad early: the late share of each cohort by
+    months since disbursement."""
+    return vintages(_closings(spark, base_dir), table(spark, base_dir, "contract_ledger"), late_after)
+
+
 # Expected answers in plain SQL (DuckDB dialect) over the raw tables.
 _CLOSINGS_SQL = r"""
 closings AS (
@@ -71,3 +77,13 @@ SELECT Sub_estrategia, Canal, count(*) AS n_contracts, count(days) AS n_followed
        avg(days - dias_vencidos_inicial) AS mean_change
 FROM followed GROUP BY Sub_estrategia, Canal
 """
+VINTAGE_CURVES_SQL = f"""
+WITH {_CLOSINGS_SQL}, monthly AS (
+  SELECT contract, date_trunc('month', fecha_cierre)::DATE AS month, arg_max(days, fecha_cierre) AS days
+  FROM closings WHERE days IS NOT NULL AND NOT isnan(days) GROUP BY ALL
+)
+SELECT date_trunc('month', fecha_disposicion)::DATE AS cohort, date_diff('month', fecha_disposicion, month)::INT AS months_on_book,
+       count(*) AS n_contracts, count(*) FILTER (days > 30) AS n_late, count(*) FILTER (days > 30) / count(*) AS late_rate,
+       sum(total_contrato) AS amount, sum(total_contrato) FILTER (days > 30) AS late_amount
+FROM monthly JOIN contract_ledger ON contract = id_contrato WHERE fecha_disposicion IS NOT NULL GROUP BY ALL
+"""

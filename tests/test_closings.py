@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from ruleweave.operators.closings import closings, cure_rates, roll_rates
+from ruleweave.operators.closings import closings, cure_rates, roll_rates, vintages
 
 LINES = "archivo string, linea long, fecha_archivo date, contrato_id string, dias_vencidos_inicial double, fecha_cierre date"
 LEDGER = "id_contrato long, total_contrato double, fecha_carga timestamp"
@@ -58,6 +58,15 @@ def test_first_known_closing_after_the_decision_counts(spark, closed):
     assert found == {("S", None): (2, 2, 1, 0.5, 123.0), ("s", "SMS"): (1, 0, 0, None, None)}
 
 
+def test_cohorts_as_they_age(spark, closed):
+    rows = [(7, 100.0, day("09-15")), (8, None, day("11-30")), (9, 5.0, None)]
+    ledger = spark.createDataFrame(rows, "id_contrato long, total_contrato double, fecha_disposicion date")
+    found = sorted(tuple(r) for r in vintages(closed, ledger).collect())
+    # Contract 8 has a closing before its disbursement; the last closing of 7 in November is the one without delay.
+    assert found == [(day("09-01"), 0, 1, 0, 0.0, 100.0, None), (day("09-01"), 1, 1, 1, 1.0, 100.0, 100.0),
+                     (day("09-01"), 2, 1, 0, 0.0, 100.0, None), (day("11-01"), -1, 1, 1, 1.0, None, None)]
+
+
 def test_no_closings(spark):
     none = closings(lines(spark, []))
     assert roll_rates(none, spark.createDataFrame([], LEDGER)).count() == 0
