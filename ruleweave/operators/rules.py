@@ -11,11 +11,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ruleweave.functions.literals import ident, typed_lit
+from ruleweave.operators.chained import chained_steps
 from ruleweave.plans.compiler import WRITER, RulePlan, RuleReport, Segment, compile_rules, predicate, trace_writers
 from ruleweave.plans.ruleset import RuleSet
 from ruleweave.plans.validation import OK, classify
@@ -32,9 +33,11 @@ def _segments(rules: RuleSet | Segment | list) -> list[Segment]:
 # only compiles methods of up to 8,000 bytes and interprets longer ones.
 FLAGS_PER_UNIT = 20
 BRANCHES_PER_UNIT = 80
+# Plans with more stages run as one fold over the rules.
+MOST_STAGES = 3
 
 
-def _program(plan: RulePlan) -> list:
+def _program(plan: RulePlan, spark: SparkSession) -> list:
     """The plan as a list of steps with parsed expressions, built once per
     plan: a job that runs the same rules again skips parsing."""
     if getattr(plan, "program", None) is not None:
@@ -45,6 +48,11 @@ def _program(plan: RulePlan) -> list:
     first.update({name: f"coalesce({guard}, false)" for name, guard in plan.guards.items()})
     if first:
         steps += [("project", _parsed(first), set()), ("observe", [])]
+    if len(plan.stages) > MOST_STAGES:
+        steps += [(kind, _parsed(what), *drop) if kind == "project" else (kind, [F.expr(text).alias(name) for name, text in what.items()])
+                  for kind, what, *drop in chained_steps(plan, spark)]
+        plan.program = steps
+        return steps
     previous: set[str] = set(plan.guards) if not plan.stages else set()
     for k, stage in enumerate(plan.stages):
         flags = {cid: f"__c_{cid}" for cid in stage.conditions}
@@ -86,10 +94,10 @@ def _parsed(exprs: dict[str, str]) -> dict:
 def execute_plan(df: DataFrame, plan: RulePlan, observations: list | None = None) -> DataFrame:
     """Run a compiled plan: one projection for casts and new columns, then per
     stage a projection of condition flags and one of ``CASE`` expressions over
-    them. After each stage a metrics node counts its rows (and, when
+    them, or for a long chain the fold of ``chained_steps``. After each stage a metrics node counts its rows (and, when
     ``observations`` is given, how many rows each rule matched); it also keeps
     every whole-stage-codegen unit within the JVM's method size limit."""
-    for step in _program(plan):
+    for step in _program(plan, df.sparkSession):
         if step[0] == "project":
             df = _project(df, step[1], step[2])
             continue

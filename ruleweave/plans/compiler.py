@@ -11,9 +11,11 @@ so within a stage every condition sees the stage's starting values and the
 result per column is the last matching assignment. A rule that assigns a
 field its own condition reads needs no new stage: its later outputs test the
 condition with the just-assigned literal in place of the field, which
-Catalyst folds to a constant. Each stage becomes a projection of condition
-flags and one projection of ``CASE`` expressions over those flags. Nothing depends on row order or
-other rows, so the stack stays in one codegen stage, with no shuffle.
+Catalyst folds to a constant. A few stages become a projection of condition
+flags and one of ``CASE`` expressions over those flags each. Longer chains
+run as one fold over the rules (``ruleweave.operators.chained``), as a plan of
+many projections is slow to build and too deep to send to tasks. Nothing
+depends on row order or other rows, so there is no shuffle.
 
 Several rule sets can share one pass when each carries a *guard* (for
 example a route label): guards select disjoint rows, so dependencies are
@@ -85,6 +87,8 @@ class RulePlan:
     output_types: dict[str, T.DataType]
     reports: list[RuleReport]
     guards: dict[str, str] = field(default_factory=dict)
+    #: By segment and rule position, the fields that each rule tests, each with its condition as SQL text.
+    tests: dict[tuple[int, int], list[tuple[str, str]]] = field(default_factory=dict)
     program: list | None = None
 
 
@@ -208,6 +212,7 @@ def compile_rules(
     guards = {f"__g_{s}": seg.guard for s, seg in enumerate(segments) if seg.guard is not None}
     per_segment: list[list[Stage]] = []
     reports: list[RuleReport] = []
+    tests: dict[tuple[int, int], list[tuple[str, str]]] = {}
     for s, seg in enumerate(segments):
         guard_ref = L.ident(f"__g_{s}") if seg.guard is not None else None
         working = set(df_cols)
@@ -227,6 +232,7 @@ def compile_rules(
             if not kept:
                 reports.append(RuleReport(seg.key, seg.rules.name, rule.position, rule.name, True, dropped, None))
                 continue
+            tests[s, rule.position] = [(c.field, predicate(c, values, types[c.field])) for c, values in kept]
             reads = {c.field for c, _ in kept}
             if reads & written:
                 stages.append(Stage())
@@ -277,7 +283,7 @@ def compile_rules(
                 merged.assignments.extend(seg_stages[k].assignments)
                 merged.hits.extend(seg_stages[k].hits)
         stages.append(merged)
-    return RulePlan(casts, added, stages, output_types, reports, guards)
+    return RulePlan(casts, added, stages, output_types, reports, guards, tests)
 
 
 #: Begins the name of the column that holds the last writer of another column.
