@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ruleweave.operators.closings import closings, cure_rates, roll_rates, vintages
+from ruleweave.operators.collection import winning_closings
 
 LINES = "archivo string, linea long, fecha_archivo date, contrato_id string, dias_vencidos_inicial double, fecha_cierre date"
 LEDGER = "id_contrato long, total_contrato double, fecha_carga timestamp"
@@ -71,3 +72,13 @@ def test_no_closings(spark):
     none = closings(lines(spark, []))
     assert roll_rates(none, spark.createDataFrame([], LEDGER)).count() == 0
     assert cure_rates(spark.createDataFrame([], CONTRACTS), none).count() == 0
+
+
+def test_winners_of_every_day_at_once_are_those_of_each_day(spark):
+    rows = [(1, "7", 3, 1, 10.0), (1, " 7", 2, 2, 20.0), (2, "7", 1, 1, 30.0), (2, "8", 1, 2, None), (2, "x", 1, 3, 5.0), (3, "8", 3, 1, 1.0), (3, "8", 3, 2, 2.0)]
+    lines = spark.createDataFrame(rows, "fecha_archivo int, contrato_id string, fecha_cierre int, linea int, dias double")
+    found = winning_closings(lines, ["dias"], within=["fecha_archivo"]).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 10.0), (2, 7, 30.0), (2, 8, None), (3, 8, 2.0)]
+    for day in (1, 2, 3):
+        alone = winning_closings(lines.where(f"fecha_archivo = {day}"), ["dias"]).collect()
+        assert sorted(map(tuple, alone)) == sorted(tuple(r)[1:] for r in found if r[0] == day)
