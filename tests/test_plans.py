@@ -1,6 +1,6 @@
 """Plan shape: the decision runs stay row-local and shallow."""
 
-from ruleweave.jobs.decisions import assign_daily, assign_initial
+from ruleweave.jobs.decisions import assign_daily, assign_daily_versions, assign_initial
 from ruleweave.jobs.runs import daily_rules
 from ruleweave.plans.compiler import Segment, compile_rules
 from ruleweave.plans.ruleset import rule_set
@@ -40,3 +40,10 @@ def test_route_filters_reach_the_scan(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(status)" in plan and "Not(EqualTo(status,P))" in plan
     assert "ReadSchema: struct<_id:string,contrato_id:bigint,dias_vencidos_inicial:double," in plan
+
+
+def test_the_plan_for_several_rule_versions_stays_shallow(spark, small_dir):
+    documents = rule_documents(spark, small_dir)
+    versions = {v: daily_rules(documents, v) for v in ("2024-10", "2024-11")}
+    plan = assign_daily_versions(prepared_contracts(spark, small_dir), versions)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CollectMetrics") <= 4
