@@ -45,6 +45,20 @@ def test_differing_copies_equal_an_exact_comparison(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(frame).collect()} == expected
 
 
+def test_each_text_of_a_crowd_finds_its_only_near_copy(spark):
+    """Made-up pages from one template: two with a word in common that is not the template's are just similar enough, others just not."""
+    n, texts = 750, []
+    for k in range(2 * n):
+        words = [f"word{w}" for w in range(200)]
+        words[10] = f"pair{k % n}"
+        for place in (50, 90, 130, 170):
+            words[place] = f"own{k}"
+        texts.append((k, " ".join(words)))
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame).collect()}
+    assert found == {k: k % n for k in range(2 * n)}
+
+
 def test_sketches_of_similar_sets_agree_often_enough():
     source = np.random.default_rng(3)
     for _ in range(300):
