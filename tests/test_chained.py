@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from ruleweave.operators import rules as operator
 from ruleweave.operators.rules import apply_rules, apply_rules_detailed
+from ruleweave.plans.compiler import Segment
 from ruleweave.plans.ruleset import rule_set
 from tests import row_model
 from tests.test_property import ROWS, SCHEMA, rule
@@ -37,3 +38,26 @@ def test_a_chain_of_hundreds_of_rules_runs_in_a_shallow_plan(spark):
     counts = applied.hit_counts()
     assert [counts[h] for h in applied.hit_columns] == [1] * 250 + [2] * 150
     assert applied.df._jdf.queryExecution().optimizedPlan().toString().count("Project") < 10
+
+
+def widest_row(df):
+    """The most values that a row holds between two steps of the plan."""
+    node, widest = df._jdf.queryExecution().optimizedPlan(), 0
+    while True:
+        widest = max(widest, node.schema().json().count('"name"'))
+        if node.children().isEmpty():
+            return widest
+        node = node.children().head()
+
+
+def test_rows_carry_no_more_values_with_more_rules(spark):
+    df = spark.createDataFrame([(0,)], "step long")
+    assert widest_row(apply_rules(df, chain(400))) == widest_row(apply_rules(df, chain(20)))
+
+
+def test_guards_keep_long_chains_apart(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 0), ("c", 0), (None, 0)], "part string, step long")
+    parts = [Segment(chain(70), "part = 'a'", "a"), Segment(chain(90), "part = 'b'", "b")]
+    applied = apply_rules_detailed(df, parts, hits=True)
+    assert [tuple(r) for r in applied.df.select("part", "step").collect()] == [("a", 70), ("b", 90), ("c", 0), (None, 0)]
+    assert set(applied.hit_counts().values()) == {1}
