@@ -133,6 +133,16 @@ def test_fingerprints_follow_weighted_similarity(spark, empty):
     assert fingerprints.fingerprint_edits(empty).count() == 0
 
 
+def test_fingerprints_count_words_within_a_row(spark):
+    texts = documents(spark, [(1, "b a b  a b c"), (2, " a\n"), (3, None), (4, ""), (5, " \t "), (6, prose(1) + " " + prose(1)), (None, "a A a")])
+    found = fingerprints.fingerprints(texts, ["doc_id"], "text")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1  # by text; none by word
+    counted = texts.select("doc_id", F.explode(F.split("text", fingerprints.WORD_GAP)).alias("word")).where("word <> ''").groupBy("doc_id", "word").count()
+    hashes = counted.selectExpr("doc_id", "xxhash64(word) AS word", "explode(sequence(1L, count)) AS level").selectExpr("doc_id", "xxhash64(word, level) AS hash")
+    least = hashes.groupBy("doc_id").agg(*[F.min(F.xxhash64(F.lit(k), "hash")).alias(str(k)) for k in range(fingerprints.SAMPLES)]).collect()
+    assert {r["doc_id"]: r["fingerprint"] for r in found.collect()} == {r["doc_id"]: "".join(f"{h % 65535 + 1:04x}"[-4:] for h in r[1:]) for r in least}
+
+
 def test_fingerprints_weigh_a_very_frequent_word(spark):
     others = prose(4, 63)
     texts = documents(spark, [(1, "often " * 1000 + others), (2, "often " + others)])
