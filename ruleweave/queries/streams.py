@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ruleweave.queries.common import DEFAULT_VERSION, SEGMENT_VERSION, contracts, rule_documents, rules, table
-from ruleweave.session import run_dir, table_path
+from ruleweave.session import run_dir, settings, table_path
 from ruleweave.sources.documents import CONTRACT_SCHEMA, TRICKLE_SCHEMA
 from ruleweave.jobs.runs import daily_rules
 from ruleweave.streaming import decisions as S
@@ -42,8 +42,9 @@ def stream_treatment_dispatch(spark: SparkSession, base_dir: str, state_dir: str
     messages = S.dispatch_stream(
         _stream(spark, base_dir, "loan_contracts", CONTRACT_SCHEMA), seg_rules, table(spark, base_dir, "debtors")
     )
-    query = S.run_dispatch_stream(messages, os.path.join(out, "topics"), os.path.join(out, "checkpoint"))
-    query.awaitTermination()
+    with settings(spark, S.TOPIC_FILES):
+        query = S.run_dispatch_stream(messages, os.path.join(out, "topics"), os.path.join(out, "checkpoint"))
+        query.awaitTermination()
     return spark.read.parquet(os.path.join(out, "topics")).select("topic", "key", "value")
 
 

@@ -224,3 +224,21 @@ def test_dispatch_stream_sends_each_message_once(spark):
     assert got == [("coa", "1"), ("pre", "2")]
     body = json.loads([r for r in spark.read.parquet(out).collect() if r["key"] == "1"][0]["value"])
     assert body["cg_nombre"] == "Ana" and body["tratamiento"] == "COA+PRE"
+
+
+def test_dispatch_stream_writes_topics_without_sorting(spark, small_dir, monkeypatch):
+    from ruleweave.queries import streams
+    from ruleweave.queries.decisions import dispatch_treatment_messages
+
+    key, seen, start = "spark.sql.maxConcurrentOutputFileWriters", [], streams.S.run_dispatch_stream
+
+    def started(*args, **options):
+        seen.append(int(spark.conf.get(key)))
+        return start(*args, **options)
+
+    before = spark.conf.get(key, None)
+    monkeypatch.setattr(streams.S, "run_dispatch_stream", started)
+    sent = streams.stream_treatment_dispatch(spark, small_dir)
+    assert seen[0] > 2 and spark.conf.get(key, None) == before  # two topics, and at the limit Spark sorts again
+    pairs = [sorted((r["topic"], r["key"] or "") for r in df.collect()) for df in (sent, dispatch_treatment_messages(spark, small_dir))]
+    assert pairs[0] == pairs[1] and {topic for topic, _ in pairs[0]} == {"coa", "pre"}
