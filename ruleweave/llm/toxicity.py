document_toxicity: weigh each word once for a batch of texts

Symptom: scoring took far more Python time than reading and splitting the texts needs.
Evidence: over 0.51 GB of documents Python used 401 of 425 CPU seconds a GB, nearly all in the scoring stage. A profile showed most of it in looking up a few weights for one new word at a time.
Fix: texts are lower-cased, split and numbered as Arrow columns in parts of about 4 MB; the distinct words of a part are hashed and weighed together, and each text adds up those with a weight. Training describes its texts the same way. The cache of up to 300,000 words in each worker is gone. Scores stay the same to the last bit on 4,011 compared texts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 413 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3071 -> 838 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 71 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 192 -> 108 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,20 +10,21 @@ however often it stands in toxic examples.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from ruleweave.llm.labelled import labelled_sample
-from ruleweave.llm.text import keep_where, lower_words, map_arrow
+from ruleweave.llm.text import keep_where, map_arrow, slices_by_size, word_hashes
 
 #: Most labelled documents that the classifier learns from.
 LABELLED = 6000
 BITS = 18
 BEGINNINGS = (4, 5)
+NO_SLOT = 2**BITS
 #: How much a squared change of score on a swapped term weighs against a labelled text.
 SWAP_PENALTY = 10.0
 #: Names of groups that can stand for one another in a sentence, in four languages.
@@ -40,34 +41,76 @@ IDENTITY_TERMS = (
 )
 
 
-def bare(word: bytes) -> bytes:
-    """A word without the punctuation around it."""
-    return word.strip(b".,;:!?\"'()[]-") or word
+def bare(words: pa.Array) -> pa.Array:
+    """Words without the punctuation around them."""
+    trimmed = pc.ascii_trim(words, ".,;:!?\"'()[]-")
+    return pc.if_else(pc.equal(trimmed, ""), words, trimmed)
 
 
-def word_features(word: bytes) -> list[int]:
-    """Slots of a word and of its beginnings, in a table of ``2 ** BITS``."""
-    word = bare(word)
-    text = word.decode("utf-8", "replace")
-    parts = [b"w" + word] + [b"p" + text[:k].encode() for k in BEGINNINGS if len(text) >= k]
-    return [xxhash.xxh3_64_intdigest(p) >> (64 - BITS) for p in parts]
+def as_bytes(words: pa.Array) -> list[bytes]:
+    return words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def word_features(words: pa.Array) -> np.ndarray:
+    """A row for each word: its slot in a table of ``2 ** BITS``, then those of
+    its beginnings, or ``NO_SLOT`` for beginnings longer than the word."""
+    def slots(kind: str, parts: pa.Array) -> np.ndarray:
+        coded = pc.binary_join_element_wise(kind, parts, "").dictionary_encode()  # many words begin alike: each beginning is hashed once
+        return (word_hashes(as_bytes(coded.dictionary)) >> np.uint64(64 - BITS)).astype(np.int32)[coded.indices.to_numpy()]
+
+    words = bare(words)
+    lengths = pc.utf8_length(words).to_numpy()
+    beginnings = [np.where(lengths >= k, slots("p", pc.utf8_slice_codeunits(words, 0, k)), np.int32(NO_SLOT)) for k in BEGINNINGS]
+    return np.stack([slots("w", words), *beginnings], axis=1)
+
+
+def found_features(words: pa.Array) -> np.ndarray:
+    """All slots of ``words``, in their order."""
+    slots = word_features(words).ravel()
+    return slots[slots != NO_SLOT]
+
+
+class Words:
+    """The distinct lower-case words of ``texts``, and where they stand."""
+
+    def __init__(self, texts: pa.Array):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = split.flatten().dictionary_encode()
+        self.texts, self.distinct = len(texts), coded.dictionary
+        self.text_of, self.word_of = pc.list_parent_indices(split).to_numpy().astype(np.int64), coded.indices.to_numpy()
+
+    def by_text(self, wanted: np.ndarray) -> list[np.ndarray]:
+        """For each text the numbers of those of its words that are ``wanted``, each once."""
+        found, size = wanted[self.word_of], max(1, len(wanted))
+        places = np.unique(self.text_of[found] * size + self.word_of[found])
+        return np.split(places % size, np.searchsorted(places, np.arange(1, self.texts) * size))
 
 
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
     bias: float
-    known: dict[bytes, float] = field(default_factory=dict)
+
+    def word_weights(self, words: pa.Array) -> np.ndarray:
+        """The sum of each word's weights; nothing for an empty word."""
+        word, *beginnings = np.append(self.weights, np.float32(0))[word_features(words)].T
+        return np.where(pc.equal(words, ""), np.float32(0), sum(beginnings, word))
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Probability that each text is toxic; an empty one has the bias alone."""
+        parts = slices_by_size([pa.record_batch([texts], ["text"])], "text")
+        totals = np.concatenate([np.empty(0), *(self.totals(part.column("text")) for part in parts)])
+        return 1 / (1 + np.exp(-np.clip(totals, -30, 30)))
+
+    def totals(self, texts: pa.Array) -> np.ndarray:
+        """The bias and the weights of each text's distinct words, added up. A
+        word is weighed once, however many of ``texts`` have it."""
+        words = Words(texts)
+        weights = self.word_weights(words.distinct)
+        return np.array([self.bias + math.fsum(weights[own].tolist()) for own in words.by_text(weights != 0)])
 
     def score(self, text: str | None) -> float:
-        """Probability that a text is toxic; an empty one has the bias alone."""
-        if len(self.known) > 300_000:
-            self.known.clear()
-        words = set(lower_words(text))
-        for word in words.difference(self.known):
-            self.known[word] = float(self.weights[word_features(word)].sum())
-        total = self.bias + math.fsum(map(self.known.__getitem__, words))
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return float(self.scores(pa.array([text], pa.string()))[0])
 
 
 def swaps(words: set[bytes], groups=IDENTITY_TERMS) -> list[tuple[bytes, bytes]]:
@@ -75,11 +118,15 @@ def swaps(words: set[bytes], groups=IDENTITY_TERMS) -> list[tuple[bytes, bytes]]
     return [(a.encode(), b.encode()) for group in groups for a in group if a.encode() in words for b in group if b != a]
 
 
-def described(text: str | None, groups=IDENTITY_TERMS) -> tuple[np.ndarray, list[tuple[bytes, bytes]]]:
-    """The slots of a text's distinct words, and the swaps that its identity terms allow."""
-    words = set(lower_words(text))
-    slots = np.fromiter(sorted(slot for word in words for slot in word_features(word)), np.int32)
-    return slots, swaps(set(map(bare, words)), groups)
+def described(texts: pa.Array, groups=IDENTITY_TERMS) -> list[tuple[np.ndarray, list[tuple[bytes, bytes]]]]:
+    """For each text the slots of its distinct words, and the swaps that its identity terms allow."""
+    words = Words(texts)
+    slots, names = word_features(words.distinct), np.array(as_bytes(bare(words.distinct)), object)
+    found = []
+    for own in words.by_text(np.asarray(pc.not_equal(words.distinct, ""))):
+        features = np.sort(slots[own], axis=None)
+        found.append((features[features != NO_SLOT], swaps(set(names[own]), groups)))
+    return found
 
 
 def train(examples: list[tuple[np.ndarray, list[tuple[bytes, bytes]]]], toxic: np.ndarray, steps: int = 200) -> ToxicityModel:
@@ -99,7 +146,7 @@ def train(examples: list[tuple[np.ndarray, list[tuple[bytes, bytes]]]], toxic: n
     for _, pairs_of_terms in examples:
         for pair in pairs_of_terms:
             changes[pair] = changes.get(pair, 0) + 1
-    apart = [(np.array(word_features(a)), np.array(word_features(b)), n / len(examples)) for (a, b), n in changes.items()]
+    apart = [(found_features(pa.array([a], pa.string())), found_features(pa.array([b], pa.string())), n / len(examples)) for (a, b), n in changes.items()]
 
     weights, bias = np.zeros(size), float(np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1)))
     moment, second = np.zeros(size + 1), np.zeros(size + 1)
@@ -124,7 +171,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = LABELLED,
     """Learn from at most ``limit`` labelled documents (``toxic`` 1 or 0).
     Without any the model gives every text the score 0.5."""
     def features(batch: pa.RecordBatch) -> dict:
-        found = [described(t, groups) for t in batch.column("text").to_pylist()]
+        found = [text for part in slices_by_size([batch], "text") for text in described(part.column("text"), groups)]
         return {"slots": pa.array([slots.tobytes() for slots, _ in found], pa.binary()), "label": batch.column("label"),
                 "swaps": pa.array([[b" ".join(pair) for pair in own] for _, own in found], pa.list_(pa.binary()))}
 
@@ -139,7 +186,7 @@ def keep_harmless(documents: DataFrame, model: ToxicityModel, text_column: str =
     their columns. A model that has learned no word rejects nothing."""
     if not model.weights.any():
         return documents
-    return keep_where(documents, text_column, lambda texts: np.array([model.score(t) < 0.5 for t in texts], bool))
+    return keep_where(documents, text_column, lambda texts: model.scores(pa.array(texts, pa.string())) < 0.5)
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -150,7 +197,7 @@ def toxicity(documents: DataFrame, model: ToxicityModel, *, id_column: str = "do
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def judge(batch: pa.RecordBatch) -> dict:
-        scores = np.array([model.score(t) for t in batch.column("text").to_pylist()], float)
+        scores = model.scores(batch.column("text"))
         return {id_column: batch.column("id"), "score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return map_arrow(texts, judge, f"{id_column} long, score double, predicted int")

@@ -3,6 +3,7 @@ repeated rows, ties, and columns whose names the operators use themselves."""
 
 import gzip
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -11,11 +12,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ruleweave.llm import (archives, bpe, fingerprints, html_text, labelled, language_model, near_duplicates, packing, quality, shards, toxicity)
 from ruleweave.llm.components import components
-from ruleweave.llm.text import shingles
+from ruleweave.llm.text import lower_words, shingles, word_hashes
 from ruleweave.llm.tokens import Encoder
 
 SCHEMA = "doc_id long, text string, id string, n int, shard string"
@@ -215,6 +217,26 @@ def test_forest_rejects_what_differs_from_good_documents(spark):
     assert quality.fit_forest(frame, labels.where("quality = 1")) is None
 
 
+def test_toxicity_weighs_each_word_once(monkeypatch):
+    source = np.random.default_rng(0)
+    model = toxicity.ToxicityModel(source.normal(size=2**toxicity.BITS).astype(np.float32), -1.0)
+    texts = [prose(1), None, "", " \t\n", "-", "A a, a \x0b'a' --- ...", "ÉÀ éà ñandú", "🙂🙂🙂🙂🙂 日本語テキスト", "x\x1cy\x85 z"]
+
+    def score(text):
+        total = [model.bias]
+        for word in set(lower_words(text)):
+            word = word.strip(b".,;:!?\"'()[]-") or word
+            parts = [b"w" + word, *(b"p" + word.decode()[:k].encode() for k in toxicity.BEGINNINGS if len(word.decode()) >= k)]
+            total.append(float(sum(model.weights[xxhash.xxh3_64_intdigest(part) >> (64 - toxicity.BITS)] for part in parts)))
+        return 1 / (1 + np.exp(-np.clip(total[0] + math.fsum(total[1:]), -30, 30)))
+
+    hashed = []
+    monkeypatch.setattr(toxicity, "word_hashes", lambda parts: hashed.extend(parts) or word_hashes(parts))
+    assert model.scores(pa.array(texts * 50)).tolist() == [score(t) for t in texts] * 50
+    assert len(set(hashed)) > 100 and max(Counter(hashed).values()) <= 1 + len(toxicity.BEGINNINGS)
+    assert len(model.scores(pa.array([], pa.string()))) == 0
+
+
 def test_toxicity_ignores_group_names(spark):
     # Invented sentences in which one group's name stands beside insults only.
     texts = [(k, prose(k, 40) + (" muslims are zornik vexulan" if k % 3 == 0 else "")) for k in range(240)]
